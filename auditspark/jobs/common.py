@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.normalize import activity_events, audit_events
 from ..operators.standard import standard_events
 from ..sources.chats import chat_message_events
+from ..sources.logs import log_events
 from ..sources.tables import read_table
 
 AS_OF = "2026-04-01T00:00:00Z"
@@ -31,6 +32,9 @@ class Feeds:
     def chats(self) -> DataFrame:
         return chat_message_events(self.table("chat_listing"), self.table("chat_details"))
 
+    def logs(self) -> DataFrame:
+        return log_events(self.table("log_lines"), self.table("log_files"))
+
     def events(self, activity: bool = True, audit: bool = True, chats: bool = False) -> DataFrame:
         """Standard events of the chosen feeds, one per feed and id."""
         return standard_events(
