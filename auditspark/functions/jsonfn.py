@@ -10,16 +10,23 @@ and runs as an Arrow-batched helper on rows that need it only.
 
 from __future__ import annotations
 
+import sys
+
 import hashlib
 import json
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from .times import col_of
 
+# Functions here run inside Python workers; ship them by value so workers
+# need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NUMERIC = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
