@@ -1,10 +1,12 @@
 act AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at) AS rn
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at,
+                                 try_cast(created_at AS TIMESTAMPTZ) NULLS FIRST, type NULLS FIRST) AS rn
     FROM activity_records WHERE id IS NOT NULL AND id <> '') WHERE rn = 1
 ), aud AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at) AS rn
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, effective_at NULLS FIRST,
+                                 type NULLS FIRST) AS rn
     FROM audit_records WHERE id IS NOT NULL AND id <> '') WHERE rn = 1
 ), std AS (
   SELECT 'anthropic' AS vendor, id, timezone('UTC', try_cast(created_at AS TIMESTAMPTZ)) AS event_time,
