@@ -23,11 +23,11 @@ class Feeds:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    def activity(self) -> DataFrame:
-        return activity_events(self.table("activity_records"))
+    def activity(self, raw: bool = True) -> DataFrame:
+        return activity_events(self.table("activity_records"), with_raw=raw)
 
-    def audit(self) -> DataFrame:
-        return audit_events(self.table("audit_records"))
+    def audit(self, raw: bool = True) -> DataFrame:
+        return audit_events(self.table("audit_records"), with_raw=raw)
 
     def chats(self) -> DataFrame:
         return chat_message_events(self.table("chat_listing"), self.table("chat_details"))
@@ -36,9 +36,9 @@ class Feeds:
         return log_events(self.table("log_lines"), self.table("log_files"))
 
     def events(self, activity: bool = True, audit: bool = True, chats: bool = False) -> DataFrame:
-        """Standard events of the chosen feeds, one per feed and id."""
+        """Standard events of the chosen feeds, one per feed and id (no raw payloads)."""
         return standard_events(
-            self.activity() if activity else None,
-            self.audit() if audit else None,
+            self.activity(raw=False) if activity else None,
+            self.audit(raw=False) if audit else None,
             self.chats() if chats else None,
         )

@@ -79,8 +79,9 @@ def audit_payload(records: DataFrame) -> Column:
     return F.when(details == F.lit(""), base).otherwise(F.concat(head, F.lit(","), details, F.lit("}")))
 
 
-def activity_rows(records: DataFrame) -> DataFrame:
+def activity_rows(records: DataFrame, with_raw: bool = True) -> DataFrame:
     """Every activity record as an event row, copies kept."""
+    raw = [activity_payload(records).alias("raw")] if with_raw else []
     return records.select(
         F.lit(ACTIVITY).alias("vendor"),
         F.col("id"),
@@ -88,12 +89,13 @@ def activity_rows(records: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("ingest_time"),
         F.col("type").alias("event_type"),
         *[F.col(c) for c in records.columns if c not in ("id", "fetched_at")],
-        activity_payload(records).alias("raw"),
+        *raw,
     )
 
 
-def audit_rows(records: DataFrame) -> DataFrame:
+def audit_rows(records: DataFrame, with_raw: bool = True) -> DataFrame:
     """Every audit record as an event row, copies kept."""
+    raw = [audit_payload(records).alias("raw")] if with_raw else []
     return records.select(
         F.lit(AUDIT).alias("vendor"),
         F.col("id"),
@@ -101,21 +103,56 @@ def audit_rows(records: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("ingest_time"),
         F.col("type").alias("event_type"),
         *[F.col(c) for c in records.columns if c not in ("id", "fetched_at")],
-        audit_payload(records).alias("raw"),
+        *raw,
     )
 
 
+ACTOR_FIELDS = ("type", "email_address", "user_id", "api_key_id", "ip_address")
+
+
+def analytic_activity(records: DataFrame) -> DataFrame:
+    """The activity columns the queries read, nested fields included.
+
+    Selecting before deduplication lets the scan skip URLs, user agents and
+    other payload fields, and keeps the shuffle narrow.
+    """
+    actor = F.struct(*[F.col(f"actor.{f}").alias(f) for f in ACTOR_FIELDS]).alias("actor")
+    keep = [c for c in ("id", "created_at", "type", "organization_id") if c in records.columns]
+    extra = [c for c in ("api_key_id", "claude_chat_id", "fetched_at") if c in records.columns]
+    return records.select(*keep, actor, *extra)
+
+
+def analytic_audit(records: DataFrame) -> DataFrame:
+    """The audit columns the queries read: the actor, project id and each
+    detail object's id (scopes and error texts are left in the scan)."""
+    details = []
+    for name, dtype in records.dtypes:
+        if name in AUDIT_BASE_FIELDS or name == "fetched_at" or not dtype.startswith("struct<"):
+            continue
+        if "id:" in dtype.split("<", 1)[1]:
+            details.append(F.struct(F.col(f"{name}.id").alias("id")).alias(name))
+    project = F.struct(F.col("project.id").alias("id")).alias("project")
+    return records.select("id", "effective_at", "type", "actor", project, *details, "fetched_at")
+
+
 def _first_per_id(rows: DataFrame) -> DataFrame:
     return first_copy(rows.filter(has_id()), ["vendor", "id"], ["ingest_time"])
 
 
-def activity_events(records: DataFrame) -> DataFrame:
-    """Activity events, one per non-empty id; the earliest fetch wins."""
+def activity_events(records: DataFrame, with_raw: bool = True) -> DataFrame:
+    """Activity events, one per non-empty id; the earliest fetch wins.
+
+    Without ``raw``, only the columns the queries read are scanned and shuffled.
+    """
+    if not with_raw:
+        return _first_per_id(activity_rows(analytic_activity(records), with_raw=False))
     return _first_per_id(activity_rows(records))
 
 
-def audit_events(records: DataFrame) -> DataFrame:
+def audit_events(records: DataFrame, with_raw: bool = True) -> DataFrame:
     """Audit events, one per non-empty id; the earliest fetch wins."""
+    if not with_raw:
+        return _first_per_id(audit_rows(analytic_audit(records), with_raw=False))
     return _first_per_id(audit_rows(records))
 
 

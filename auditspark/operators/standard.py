@@ -39,6 +39,10 @@ def _null():
     return F.lit(None).cast("string")
 
 
+def _raw(events: DataFrame):
+    return F.col("raw") if "raw" in events.columns else _null()
+
+
 def activity_standard(events: DataFrame) -> DataFrame:
     return events.select(
         F.col("vendor"), F.col("id"), F.col("event_time"), F.col("event_type"),
@@ -55,7 +59,7 @@ def activity_standard(events: DataFrame) -> DataFrame:
         _null().alias("key_owner_email"),
         F.col("claude_chat_id"),
         _null().alias("chat_id"),
-        F.col("raw"),
+        _raw(events).alias("raw"),
     )
 
 
@@ -92,7 +96,7 @@ def audit_standard(events: DataFrame) -> DataFrame:
         key.getField("user").getField("email").alias("key_owner_email"),
         _null().alias("claude_chat_id"),
         _null().alias("chat_id"),
-        F.col("raw"),
+        _raw(events).alias("raw"),
     )
 
 
