@@ -12,22 +12,28 @@ The reader also accepts plain ``<feed>/<prefix>/yyyy/mm/dd/hh`` folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.constants import FLUSH_SIZE
+from ..operators.positions import ordered_positions
 
 HOUR_PARTS = ("year", "month", "day", "hour")
 
 
 def flush_batches(events: DataFrame, size: int = FLUSH_SIZE) -> DataFrame:
     """Adds ``ingest_hour`` and ``batch_no``: ordered batches of at most ``size``
-    events within each feed and UTC ingest hour."""
+    events within each feed and UTC ingest hour.
+
+    Positions come from ``ordered_positions``, so a burst hour is numbered by
+    many tasks rather than one.
+    """
     hour = F.date_trunc("hour", "ingest_time")
-    w = Window.partitionBy("vendor", "ingest_hour").orderBy(F.col("event_time").asc_nulls_first(), F.col("id"))
-    return events.withColumn("ingest_hour", hour).withColumn(
-        "batch_no", F.floor((F.row_number().over(w) - 1) / F.lit(size)).cast("long")
+    placed = ordered_positions(
+        events.withColumn("ingest_hour", hour), ["vendor", "ingest_hour"],
+        [F.col("event_time").asc_nulls_first(), F.col("id")], name="_pos",
     )
+    return placed.withColumn("batch_no", F.floor((F.col("_pos") - 1) / F.lit(size)).cast("long")).drop("_pos")
 
 
 def write_landing(events: DataFrame, root: str, prefix: str = "audit", size: int = FLUSH_SIZE) -> None:

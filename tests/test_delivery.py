@@ -155,3 +155,20 @@ def test_flush_batches_cut_at_size(spark):
     ordered = sorted(rows, key=lambda r: (r[2] is not None, r[2] or dt.datetime.min, r[1]))
     want = {r[1]: i // 10 for i, r in enumerate(ordered)}
     assert {r.id: r.batch_no for r in got} == want
+
+
+def test_ordered_positions_match_row_number_across_partitions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from auditspark.operators.positions import ordered_positions
+
+    # Made-up rows: one hot group spanning many range partitions, several small ones, null order keys.
+    rows = [("hot", i, None if i % 97 == 0 else (i * 37) % 500) for i in range(3000)]
+    rows += [(f"g{j}", i, i % 3) for j in range(5) for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, id long, t long")
+    order = [F.col("t").asc_nulls_first(), F.col("id")]
+    got = {(r.g, r.id): r.position for r in ordered_positions(df, ["g"], order, partitions=16).collect()}
+    w = Window.partitionBy("g").orderBy(*order)
+    want = {(r.g, r.id): r.p for r in df.withColumn("p", F.row_number().over(w)).collect()}
+    assert got == want
