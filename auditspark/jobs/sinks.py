@@ -15,7 +15,8 @@ from ..sinks.tables import read_partitioned, write_partitioned
 from ..sources import chats as chat_src
 from ..sources import logs as log_src
 from ..sources import message_log as ml
-from ..operators.normalize import AUDIT, ACTIVITY, missing_id
+from ..functions.constants import ACTIVITY, AUDIT
+from ..operators.normalize import missing_id
 from .common import Feeds
 
 

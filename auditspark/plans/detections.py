@@ -18,7 +18,7 @@ from ..functions.constants import (
     ACCESS_CONFIG, ACTIVITY, ADMIN, AUDIT, CARD, CHATS, COMPLIANCE_ACCESS, FAILED_AUTH_ACTIVITY,
     FAILED_AUTH_AUDIT, KEY_CREATED, POSTURE, SECRET_PREFIXES, SOC_TOPICS,
 )
-from ..functions.times import floor_bin, nanos_to_ts, ts_lit, utc_day, utc_hour
+from ..functions.times import epoch_seconds, floor_bin, nanos_to_ts, ts_lit, utc_day
 from .library import failed_auth, trailing, typed
 
 DAY = dt.timedelta(days=1)
@@ -55,16 +55,10 @@ def login_silence(events: DataFrame, start, end, bin_seconds: int = 3600) -> Dat
     spine = spark.range(1).select(time_spine(start, end, bin_seconds))
     logins = events.filter(
         (F.col("vendor") == AUDIT) & (F.col("event_type") == "login.succeeded") & F.col("event_time").isNotNull()
-    ).select(floor_bin("event_time", bin_seconds, _epoch(start)).alias("bin_start")).distinct()
+    ).select(floor_bin("event_time", bin_seconds, epoch_seconds(start)).alias("bin_start")).distinct()
     return spine.join(logins, on="bin_start", how="left_anti")
 
 
-def _epoch(value) -> int:
-    from ..functions.times import epoch_seconds
-
-    return epoch_seconds(value)
-
-
 def keys_created(events: DataFrame, as_of, hours: int = 24) -> DataFrame:
     """API keys created on either platform in the last ``hours``, newest first."""
     rows = events.filter(
