@@ -102,3 +102,18 @@ def user_transcript(spark: SparkSession, root: str) -> DataFrame:
     rows = logs.join(F.broadcast(chosen), on="user_id", how="left_semi")
     return rows.select("id", "event_time", "role", "content", "model").orderBy(
         F.col("event_time").desc(), F.col("id"))
+
+
+def login_after_failures(spark: SparkSession, root: str) -> DataFrame:
+    return d.login_after_failures(Feeds(spark, root).events())
+
+
+def tool_denials_daily(spark: SparkSession, root: str) -> DataFrame:
+    return d.tool_denials_daily(Feeds(spark, root).table("otel_records"))
+
+
+def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    f = Feeds(spark, root)
+    cols = ["vendor", "event_time", "ingest_time"]
+    events = f.events(chats=True).select(*cols).unionByName(f.logs().select(*cols))
+    return d.feed_freshness(events, AS_OF)

@@ -303,3 +303,52 @@ def dashboard_failing_users(events: DataFrame, as_of, hours: int = 24, minimum:
         groups.groupBy("user_email").agg(F.sum("failure_count").alias("failure_count"))
         .filter(F.col("failure_count") > minimum)
     )
+
+
+LOGIN_SUCCESS_ACTIVITY = ("sso_login_succeeded", "magic_link_login_succeeded", "social_login_succeeded")
+LOGIN_SUCCESS_AUDIT = ("login.succeeded",)
+
+
+def login_after_failures(events: DataFrame, window: dt.timedelta = dt.timedelta(hours=1),
+                         min_failures: int = 3) -> DataFrame:
+    """Successful logins preceded by at least ``min_failures`` failed
+    authentications of the same user (lower-cased email, both platforms) within
+    ``window``: a sign that guessing succeeded.
+
+    One range frame per user counts failures in the trailing window at every
+    success; the frame holds one window of that user's rows at a time.
+    """
+    span = int(window.total_seconds() * 1_000_000)
+    fail = typed(FAILED_AUTH_ACTIVITY, FAILED_AUTH_AUDIT)
+    ok = typed(LOGIN_SUCCESS_ACTIVITY, LOGIN_SUCCESS_AUDIT)
+    rows = events.filter((fail | ok) & F.col("event_time").isNotNull() & F.col("session_email").isNotNull()).select(
+        F.lower("session_email").alias("user_email"), "vendor", "id", "event_time", "event_type",
+        _micros("event_time").alias("t"), fail.cast("int").alias("is_failure"),
+    )
+    w = Window.partitionBy("user_email").orderBy("t").rangeBetween(-span, 0)
+    scored = rows.withColumn("failures_before", F.sum("is_failure").over(w))
+    return scored.filter((F.col("is_failure") == 0) & (F.col("failures_before") >= min_failures)).select(
+        "user_email", "vendor", F.col("id").alias("event_id"), "event_time", "event_type",
+        F.col("failures_before").cast("long").alias("failures_before"),
+    )
+
+
+def tool_denials_daily(telemetry: DataFrame, outcome: str = "denied") -> DataFrame:
+    """Agent tool calls with a given outcome per UTC day, user and tool."""
+    rows = telemetry.filter((attr("event.name") == "tool_call") & (attr("tool.outcome") == outcome)).select(
+        utc_day(telemetry_time()).alias("day"), F.lower(attr("user.email")).alias("user_email"),
+        attr("tool.name").alias("tool_name"),
+    )
+    return rows.groupBy("day", "user_email", "tool_name").agg(F.count(F.lit(1)).alias("denials"))
+
+
+def feed_freshness(events: DataFrame, as_of) -> DataFrame:
+    """Per feed: newest event time and ingest time up to ``as_of``, and how
+    far the newest event lags ``as_of`` in seconds."""
+    end = ts_lit(as_of)
+    rows = events.filter(F.col("event_time").isNotNull() & (F.col("event_time") <= end))
+    newest = rows.groupBy("vendor").agg(F.max("event_time").alias("newest_event"),
+                                        F.max("ingest_time").alias("newest_ingest"),
+                                        F.count(F.lit(1)).alias("events"))
+    lag = (F.unix_micros(end) - F.unix_micros("newest_event")) / F.lit(1_000_000.0)
+    return newest.select("vendor", "newest_event", "newest_ingest", "events", lag.alias("lag_seconds"))
