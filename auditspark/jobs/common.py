@@ -29,8 +29,8 @@ class Feeds:
     def audit(self, raw: bool = True) -> DataFrame:
         return audit_events(self.table("audit_records"), with_raw=raw)
 
-    def chats(self) -> DataFrame:
-        return chat_message_events(self.table("chat_listing"), self.table("chat_details"))
+    def chats(self, raw: bool = True) -> DataFrame:
+        return chat_message_events(self.table("chat_listing"), self.table("chat_details"), with_raw=raw)
 
     def logs(self) -> DataFrame:
         return log_events(self.table("log_lines"), self.table("log_files"))
@@ -40,5 +40,5 @@ class Feeds:
         return standard_events(
             self.activity(raw=False) if activity else None,
             self.audit(raw=False) if audit else None,
-            self.chats() if chats else None,
+            self.chats(raw=False) if chats else None,
         )

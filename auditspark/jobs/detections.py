@@ -37,7 +37,7 @@ def access_config_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _chat_events(spark, root):
-    return chat_standard(Feeds(spark, root).chats())
+    return chat_standard(Feeds(spark, root).chats(raw=False))
 
 
 def dlp_card_numbers(spark: SparkSession, root: str) -> DataFrame:

@@ -67,7 +67,8 @@ def apply_retention(spark: SparkSession, root: str) -> DataFrame:
     ingest-date partitions are written beside the result."""
     f = Feeds(spark, root)
     cols = ["vendor", "id", "ingest_time"]
-    events = f.activity().select(*cols).unionByName(f.audit().select(*cols)).unionByName(f.chats().select(*cols))
+    events = (f.activity(raw=False).select(*cols).unionByName(f.audit(raw=False).select(*cols))
+              .unionByName(f.chats(raw=False).select(*cols)))
     as_of = "2026-06-10T00:00:00Z"
     out = run_folder(spark, "retention")
     retention.expired_partitions(events, as_of).write.mode("overwrite").parquet(f"{out}/expired_partitions")

@@ -2,16 +2,17 @@
 
 Each recipe is one DataFrame plan. Parameters that are chosen from the data
 (the busiest user, the earliest prompt) are computed as one-row DataFrames and
-joined, never collected to the driver. Windows over a user are either bounded
-in time (a range frame) or a running sum, so a very active user costs a sorted
-partition, not a buffer of all its rows.
+joined, never collected to the driver. Counts over a user's trailing time
+window are sweeps of +1/-1 points through a running total computed on
+balanced range partitions, so a user holding a large share of the events is
+spread over many tasks instead of one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.constants import (
@@ -19,6 +20,7 @@ from ..functions.constants import (
     FAILED_AUTH_AUDIT, KEY_CREATED, POSTURE, SECRET_PREFIXES, SOC_TOPICS,
 )
 from ..functions.times import epoch_seconds, floor_bin, nanos_to_ts, ts_lit, utc_day
+from ..operators.positions import neighbours, running_total
 from .library import failed_auth, trailing, typed
 
 DAY = dt.timedelta(days=1)
@@ -228,54 +230,62 @@ def _micros(col: str) -> Column:
     return F.unix_micros(F.col(col))
 
 
+def _sweep(points: DataFrame, user: str = "user_email") -> DataFrame:
+    """Running sum of ``delta`` per user over ``(at, kind)``; points sharing a
+    time and kind are merged first so the order is total."""
+    merged = points.groupBy(user, "at", "kind").agg(F.sum("delta").alias("delta"))
+    return running_total(merged, [user], ["at", "kind"], "delta", name="active")
+
+
 def impossible_travel_candidates(events: DataFrame, window: dt.timedelta = DAY, threshold: int = 3) -> DataFrame:
     """Users with more than ``threshold`` distinct addresses within any ``window``.
 
-    An address counts at time ``t`` when the user used it in ``[t - window, t]``.
-    Each (user, address) pair's uses merge into islands of activity intervals;
-    a sweep over island starts (+1) and ends (-1) gives the distinct count at
-    every island start, where the count can only rise. Memory per task stays
-    constant however many events one user has.
+    An address counts at time ``t`` when the user used it in ``[t - window, t]``,
+    so each use opens an interval ``[s, s + window]``. Uses of one (user,
+    address) pair whose intervals overlap merge into an island; a sweep adds
+    +1 at each island's start and -1 after its end, and the running sum at an
+    island start is the distinct count there (the count only rises at starts).
+    Both steps run on balanced range partitions, so a user or address with a
+    huge share of the events does not land in one task.
     """
     span = int(window.total_seconds() * 1_000_000)
     rows = events.filter(
         F.col("vendor").isin(ACTIVITY, AUDIT) & F.col("event_time").isNotNull()
         & F.col("session_email").isNotNull() & F.col("source_ip").isNotNull()
     ).select(F.lower("session_email").alias("user_email"), "source_ip", _micros("event_time").alias("t"))
-    uses = rows.distinct()
-    by_pair = Window.partitionBy("user_email", "source_ip").orderBy("t")
-    islands = (
-        uses.withColumn("_new", F.coalesce((F.col("t") - F.lag("t").over(by_pair) > span).cast("int"), F.lit(1)))
-        .withColumn("_island", F.sum("_new").over(by_pair.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("user_email", "source_ip", "_island")
-        .agg(F.min("t").alias("first_use"), F.max("t").alias("last_use"))
-    )
-    points = islands.select("user_email", F.col("first_use").alias("at"), F.lit(0).alias("kind"),
-                            F.lit(1).alias("delta")).unionByName(
-        islands.select("user_email", (F.col("last_use") + span).alias("at"), F.lit(1).alias("kind"),
-                       F.lit(-1).alias("delta"))
-    )
-    sweep = Window.partitionBy("user_email").orderBy("at", "kind").rangeBetween(Window.unboundedPreceding, 0)
-    counted = points.withColumn("active", F.sum("delta").over(sweep)).filter(
-        (F.col("kind") == 0) & (F.col("active") > threshold)
-    )
+    uses = neighbours(rows.distinct(), ["user_email", "source_ip"], "t")
+    starts = uses.filter(F.col("prev").isNull() | (F.col("t") - F.col("prev") > span)).select(
+        "user_email", F.col("t").alias("at"), F.lit(0).alias("kind"), F.lit(1).alias("delta"))
+    ends = uses.filter(F.col("next").isNull() | (F.col("next") - F.col("t") > span)).select(
+        "user_email", (F.col("t") + span).alias("at"), F.lit(1).alias("kind"), F.lit(-1).alias("delta"))
+    counted = _sweep(starts.unionByName(ends)).filter((F.col("kind") == 0) & (F.col("active") > threshold))
     return counted.groupBy("user_email").agg(
         F.timestamp_micros(F.min("at")).alias("first_flagged"), F.max("active").cast("long").alias("max_distinct_ips")
     )
 
 
+def _window_points(rows: DataFrame, span: int) -> DataFrame:
+    """Each counted event adds +1 at its time and -1 just after ``time + span``
+    (kind 2 sorts after evaluation points, kind 1, at the same instant)."""
+    return rows.select("user_email", F.col("t").alias("at"), F.lit(0).alias("kind"), F.lit(1).alias("delta")).unionByName(
+        rows.select("user_email", (F.col("t") + span).alias("at"), F.lit(2).alias("kind"), F.lit(-1).alias("delta")))
+
+
 def takeover_candidates(events: DataFrame, window: dt.timedelta = dt.timedelta(hours=1),
                         min_failures: int = 5) -> DataFrame:
-    """Users with at least ``min_failures`` failed authentications within ``window``."""
+    """Users with at least ``min_failures`` failed authentications within ``window``.
+
+    The count at a failure at ``t`` covers failures in ``[t - window, t]``: a
+    balanced sweep of +1 at each failure and -1 after it leaves the window.
+    """
     span = int(window.total_seconds() * 1_000_000)
     rows = events.filter(
         typed(FAILED_AUTH_ACTIVITY, FAILED_AUTH_AUDIT) & F.col("event_time").isNotNull()
         & F.col("session_email").isNotNull()
     ).select(F.lower("session_email").alias("user_email"), _micros("event_time").alias("t"))
-    w = Window.partitionBy("user_email").orderBy("t").rangeBetween(-span, 0)
-    counted = rows.withColumn("n", F.count(F.lit(1)).over(w)).filter(F.col("n") >= min_failures)
+    counted = _sweep(_window_points(rows, span)).filter((F.col("kind") == 0) & (F.col("active") >= min_failures))
     return counted.groupBy("user_email").agg(
-        F.timestamp_micros(F.min("t")).alias("first_flagged"), F.max("n").alias("max_failures")
+        F.timestamp_micros(F.min("at")).alias("first_flagged"), F.max("active").alias("max_failures")
     )
 
 
@@ -315,21 +325,26 @@ def login_after_failures(events: DataFrame, window: dt.timedelta = dt.timedelta(
     authentications of the same user (lower-cased email, both platforms) within
     ``window``: a sign that guessing succeeded.
 
-    One range frame per user counts failures in the trailing window at every
-    success; the frame holds one window of that user's rows at a time.
+    Failures enter a balanced sweep as +1 and leave after ``window``; each
+    success reads the running count at its own time (failures at the same
+    instant included).
     """
     span = int(window.total_seconds() * 1_000_000)
     fail = typed(FAILED_AUTH_ACTIVITY, FAILED_AUTH_AUDIT)
     ok = typed(LOGIN_SUCCESS_ACTIVITY, LOGIN_SUCCESS_AUDIT)
-    rows = events.filter((fail | ok) & F.col("event_time").isNotNull() & F.col("session_email").isNotNull()).select(
+    base = events.filter(F.col("event_time").isNotNull() & F.col("session_email").isNotNull()).select(
         F.lower("session_email").alias("user_email"), "vendor", "id", "event_time", "event_type",
-        _micros("event_time").alias("t"), fail.cast("int").alias("is_failure"),
-    )
-    w = Window.partitionBy("user_email").orderBy("t").rangeBetween(-span, 0)
-    scored = rows.withColumn("failures_before", F.sum("is_failure").over(w))
-    return scored.filter((F.col("is_failure") == 0) & (F.col("failures_before") >= min_failures)).select(
+        _micros("event_time").alias("t"), fail.alias("_fail"), ok.alias("_ok"))
+    failures = base.filter("_fail").select("user_email", "t")
+    successes = base.filter("_ok")
+    probes = successes.select("user_email", F.col("t").alias("at"), F.lit(1).alias("kind"),
+                              F.lit(0).alias("delta")).distinct()
+    swept = _sweep(_window_points(failures, span).unionByName(probes)).filter(F.col("kind") == 1)
+    joined = successes.join(swept.select("user_email", F.col("at").alias("t"), F.col("active")),
+                            on=["user_email", "t"], how="inner")
+    return joined.filter(F.col("active") >= min_failures).select(
         "user_email", "vendor", F.col("id").alias("event_id"), "event_time", "event_type",
-        F.col("failures_before").cast("long").alias("failures_before"),
+        F.col("active").cast("long").alias("failures_before"),
     )
 
 

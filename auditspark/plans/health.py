@@ -115,7 +115,7 @@ def login_rate_drop(events: DataFrame, start, end, baseline_hours: int = 168, ra
     mean of the preceding ``baseline_hours`` hourly counts.
 
     Hourly counts over ``[start, end)`` include zeros for empty hours. Only hours
-    with a full baseline inside the range are judged.
+    with a full baseline inside the range are scored.
     """
     spark = events.sparkSession
     step = F.expr("INTERVAL 1 HOUR")
@@ -128,14 +128,14 @@ def login_rate_drop(events: DataFrame, start, end, baseline_hours: int = 168, ra
     ).groupBy(utc_hour("event_time").alias("hour")).agg(F.count(F.lit(1)).alias("logins"))
     hourly = spine.join(counts, on="hour", how="left").select("hour", F.coalesce("logins", F.lit(0)).alias("logins"))
     order = Window.orderBy("hour")
-    judged = (
+    scored = (
         hourly.withColumn("_i", F.row_number().over(order) - 1)
         .withColumn("baseline", F.avg("logins").over(order.rowsBetween(-baseline_hours, -1)))
-        .withColumn("_judged", F.col("_i") >= baseline_hours)
-        .withColumn("_drop", (F.col("_judged") & (F.col("baseline") > 0)
+        .withColumn("_scored", F.col("_i") >= baseline_hours)
+        .withColumn("_drop", (F.col("_scored") & (F.col("baseline") > 0)
                               & (F.col("logins") < F.lit(ratio) * F.col("baseline"))).cast("int"))
         .withColumn("_run", F.sum("_drop").over(order.rowsBetween(-(periods - 1), 0)))
     )
-    return judged.filter((F.col("_drop") == 1) & (F.col("_run") == periods)).select(
+    return scored.filter((F.col("_drop") == 1) & (F.col("_run") == periods)).select(
         "hour", F.col("logins").cast("long").alias("logins"), F.col("baseline").cast("double").alias("baseline")
     )

@@ -71,9 +71,10 @@ def failed_fetches(listing: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def chat_message_rows(listing: DataFrame, details: DataFrame) -> DataFrame:
+def chat_message_rows(listing: DataFrame, details: DataFrame, with_raw: bool = True) -> DataFrame:
     """Every message of every counted fetch as an event row, copies kept."""
     rows = explode_chat_messages(listed_details(listing, details))
+    raw = [F.to_json(F.struct("chat", "message")).alias("raw")] if with_raw else []
     return rows.select(
         F.lit(CHATS).alias("vendor"),
         F.col("message.id").alias("id"),
@@ -83,13 +84,13 @@ def chat_message_rows(listing: DataFrame, details: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("ingest_time"),
         "chat",
         "message",
-        F.to_json(F.struct("chat", "message")).alias("raw"),
+        *raw,
     )
 
 
-def chat_message_events(listing: DataFrame, details: DataFrame) -> DataFrame:
+def chat_message_events(listing: DataFrame, details: DataFrame, with_raw: bool = True) -> DataFrame:
     """One event per non-empty message id; the earliest fetch holding it wins."""
-    rows = chat_message_rows(listing, details).filter(has_id())
+    rows = chat_message_rows(listing, details, with_raw).filter(has_id())
     return first_copy(rows, ["vendor", "id"], ["ingest_time"])
 
 

@@ -172,3 +172,26 @@ def test_ordered_positions_match_row_number_across_partitions(spark):
     w = Window.partitionBy("g").orderBy(*order)
     want = {(r.g, r.id): r.p for r in df.withColumn("p", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_running_total_and_neighbours_across_partitions(spark):
+    from auditspark.operators.positions import neighbours, running_total
+
+    # Made-up rows: one hot group spread over many range partitions and a few small groups.
+    rows = [("hot", t, (t % 5) - 2) for t in range(0, 6000, 2)] + [(f"g{j}", t, 1) for j in range(4) for t in (3, 9, 27)]
+    df = spark.createDataFrame(rows, "g string, t long, v long")
+    got = {(r.g, r.t): r.running for r in running_total(df, ["g"], ["t"], "v", partitions=16).collect()}
+    want, totals = {}, {}
+    for g, t, v in sorted(rows):
+        totals[g] = totals.get(g, 0) + v
+        want[(g, t)] = totals[g]
+    assert got == want
+    near = {(r.g, r.t): (r.prev, r.next) for r in neighbours(df, ["g"], "t", partitions=16).collect()}
+    by_group = {}
+    for g, t, _ in sorted(rows):
+        by_group.setdefault(g, []).append(t)
+    expect = {}
+    for g, ts in by_group.items():
+        for i, t in enumerate(ts):
+            expect[(g, t)] = (ts[i - 1] if i else None, ts[i + 1] if i + 1 < len(ts) else None)
+    assert near == expect
