@@ -66,9 +66,13 @@ def costly_calls(telemetry: DataFrame, min_cost: float = 1.0) -> DataFrame:
 
 def actions_after_costly_call(telemetry: DataFrame, events: DataFrame, min_cost: float = 1.0,
                               within: dt.timedelta = dt.timedelta(minutes=5),
-                              pattern: str = FOLLOW_UP) -> DataFrame:
+                              pattern: str = FOLLOW_UP, first_only: bool = False) -> DataFrame:
     """Pairs of a costly call and the same user's matching activity event with
-    ``call_time < event_time <= call_time + within``."""
+    ``call_time < event_time <= call_time + within``.
+
+    ``first_only`` keeps, per call, only the earliest following event (ties by
+    event id): a forward as-of join, done as a ``min_by`` aggregate per call.
+    """
     width = int(within.total_seconds() * 1_000_000)
     calls = costly_calls(telemetry, min_cost)
     calls = calls.withColumn("_b0", F.floor(F.unix_micros("call_time") / F.lit(width)).cast("long")).select(
@@ -83,9 +87,14 @@ def actions_after_costly_call(telemetry: DataFrame, events: DataFrame, min_cost:
     joined = calls.join(acts, on=["user_email", "_bucket"])
     in_range = (F.col("event_time") > F.col("call_time")) & (
         F.unix_micros("event_time") <= F.unix_micros("call_time") + F.lit(width))
-    return joined.filter(in_range).select(
+    pairs = joined.filter(in_range).select(
         "call_time", "user_email", "cost_usd", "event_id", "event_time", "event_type"
     )
+    if not first_only:
+        return pairs
+    first = F.min_by(F.struct("event_id", "event_time", "event_type"), F.struct("event_time", "event_id"))
+    return pairs.groupBy("call_time", "user_email", "cost_usd").agg(first.alias("_e")).select(
+        "call_time", "user_email", "cost_usd", "_e.event_id", "_e.event_time", "_e.event_type")
 
 
 def new_ips_per_key(events: DataFrame, as_of, recent: dt.timedelta = dt.timedelta(days=1),

@@ -36,6 +36,21 @@ def typed(activity_types, audit_types):
     )
 
 
+def select_events(events: DataFrame, as_of, lookback: dt.timedelta, vendors=None, types=None,
+                  pattern: str | None = None) -> DataFrame:
+    """The filter the queries share: a trailing window ``[as_of - lookback,
+    as_of]`` (null times excluded), an optional feed list, an optional type
+    list and an optional unanchored, case-sensitive pattern on the type."""
+    cond = trailing("event_time", as_of, lookback)
+    if vendors:
+        cond = cond & F.col("vendor").isin(*vendors)
+    if types:
+        cond = cond & F.col("event_type").isin(*types)
+    if pattern:
+        cond = cond & F.col("event_type").rlike(pattern)
+    return events.filter(cond)
+
+
 def failed_auth(events: DataFrame, as_of, hours: int = 24, limit: int | None = 200) -> DataFrame:
     """Failed authentication groups of the last ``hours``, most failures first.
 

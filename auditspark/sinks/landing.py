@@ -16,23 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.constants import FLUSH_SIZE
+from ..functions.times import floor_bin
 from ..operators.positions import ordered_positions
 
 HOUR_PARTS = ("year", "month", "day", "hour")
 
 
-def flush_batches(events: DataFrame, size: int = FLUSH_SIZE) -> DataFrame:
+def flush_batches(events: DataFrame, size: int = FLUSH_SIZE, interval_seconds: int | None = None) -> DataFrame:
     """Adds ``ingest_hour`` and ``batch_no``: ordered batches of at most ``size``
     events within each feed and UTC ingest hour.
 
-    Positions come from ``ordered_positions``, so a burst hour is numbered by
-    many tasks rather than one.
+    With ``interval_seconds`` (a collector's timed flush, such as every 30 s
+    with at most 5,000 records), batches are also cut at interval boundaries of
+    the ingest time: ``flush_window`` holds the interval start and ``batch_no``
+    counts within it. Positions come from ``ordered_positions``, so a burst
+    hour is numbered by many tasks rather than one.
     """
-    hour = F.date_trunc("hour", "ingest_time")
-    placed = ordered_positions(
-        events.withColumn("ingest_hour", hour), ["vendor", "ingest_hour"],
-        [F.col("event_time").asc_nulls_first(), F.col("id")], name="_pos",
-    )
+    rows = events.withColumn("ingest_hour", F.date_trunc("hour", "ingest_time"))
+    group = ["vendor", "ingest_hour"]
+    if interval_seconds:
+        rows = rows.withColumn("flush_window", floor_bin("ingest_time", interval_seconds))
+        group.append("flush_window")
+    placed = ordered_positions(rows, group, [F.col("event_time").asc_nulls_first(), F.col("id")], name="_pos")
     return placed.withColumn("batch_no", F.floor((F.col("_pos") - 1) / F.lit(size)).cast("long")).drop("_pos")
 
 
