@@ -40,11 +40,11 @@ def telemetry_logs(exports: DataFrame) -> DataFrame:
 
 
 def telemetry_metrics(exports: DataFrame) -> DataFrame:
-    """Flattened metric points, scrubbed and tagged, ready to store."""
+    """Flattened metric points with the resource tagged and stripped of
+    authorization headers; point attributes are kept as sent."""
     flat = otlp.flatten_otlp_metrics(exports)
     return flat.select(
-        "object_key", "metric_name", "unit", "kind", "start_time", "point_time", "value",
-        tel.scrub(F.col("attributes")).alias("attributes"),
+        "object_key", "metric_name", "unit", "kind", "start_time", "point_time", "value", "attributes",
         tel.upsert_tags(tel.scrub(F.col("resource"))).alias("resource"),
     )
 

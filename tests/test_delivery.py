@@ -195,3 +195,43 @@ def test_running_total_and_neighbours_across_partitions(spark):
         for i, t in enumerate(ts):
             expect[(g, t)] = (ts[i - 1] if i else None, ts[i + 1] if i + 1 < len(ts) else None)
     assert near == expect
+
+
+def test_published_messages_round_trip(spark, sf001, tmp_path):
+    from auditspark.jobs.delivery import Feeds, landed, message_round_trip, write_message_table
+    from auditspark.operators.envelopes import to_messages
+
+    messages = to_messages(landed(Feeds(spark, sf001)))
+    path = str(tmp_path / "message_log")
+    write_message_table(messages, path)
+    back = message_round_trip(spark, path)
+    assert {(r.vendor, r.id) for r in back.collect()} == {(r.vendor, r.id) for r in messages.collect()}
+
+
+def test_materialized_rerun_changes_nothing(spark, sf001, tmp_path):
+    from auditspark.jobs.common import Feeds
+    from auditspark.jobs.sinks import MATERIALIZED, materialize
+
+    events = Feeds(spark, sf001).events()
+    path = str(tmp_path / "std")
+    materialize(events, path)
+    once = sorted(tuple(r) for r in spark.read.parquet(path).select(*MATERIALIZED).collect())
+    materialize(events, path, ["2026-03-15", "2026-03-16"])
+    twice = sorted(tuple(r) for r in spark.read.parquet(path).select(*MATERIALIZED).collect())
+    assert once == twice and len(once) == events.filter("event_time is not null").count()
+
+
+def test_landing_objects_hold_at_most_a_thousand_lines(spark, sf001, tmp_path):
+    from auditspark.jobs.common import Feeds
+    from auditspark.sinks import landing
+
+    f = Feeds(spark, sf001)
+    cols = ["vendor", "id", "event_time", "ingest_time", "raw"]
+    events = f.activity().select(*cols).unionByName(f.audit().select(*cols))
+    path = str(tmp_path / "landing")
+    landing.write_landing(events, path, size=40)
+    summary = landing.landing_summary(spark, path).collect()
+    assert sum(r.events for r in summary) == events.count()
+    assert all(r.objects == -(-r.events // 40) for r in summary)
+    per_file = landing.landing_files(spark, path).groupBy("file_path").count().collect()
+    assert max(r["count"] for r in per_file) <= 40
