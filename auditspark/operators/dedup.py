@@ -16,14 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_copy(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``keys``: the copy with the smallest ``order`` values."""
+def first_copy(df: DataFrame, keys: Sequence[str], order: Sequence[str], copies: str | None = None) -> DataFrame:
+    """One row per ``keys``: the copy with the smallest ``order`` values.
+
+    With ``copies``, also a column of that name counting the key's rows.
+    """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     ordered = list(order) + [c for c in rest if c not in order]
-    packed = F.min(F.struct(*[F.col(f"`{c}`") for c in ordered])).alias("_first")
-    return df.groupBy(*keys).agg(packed).select(
-        *keys, *[F.col("_first").getField(c).alias(c) for c in rest]
+    aggs = [F.min(F.struct(*[F.col(f"`{c}`") for c in ordered])).alias("_first")]
+    if copies:
+        aggs.append(F.count(F.lit(1)).alias(copies))
+    return df.groupBy(*keys).agg(*aggs).select(
+        *keys, *[F.col("_first").getField(c).alias(c) for c in rest], *([copies] if copies else [])
     )
 
 
