@@ -52,3 +52,29 @@ def test_key_order_does_not_change_synthetic_id(spark):
     assert len(ids) == 1
     only = ids.pop()
     assert only == pyref.record_id("f1", {"b": 2, "a": "é", "x": 1.0})[0]
+
+
+def test_user_transcript(spark, sf001, raw):
+    from auditspark.jobs import detections
+
+    lines, files = raw
+    best = {}
+    for ln, entry, rec in pyref.records(lines, files):
+        rid, _ = pyref.record_id(ln["file_id"], rec)
+        t, _ = pyref.record_time(rec, entry)
+        key = (entry["listed_at"], t is None, t or 0, ln["line"].strip())
+        if rid not in best or key < best[rid][0]:
+            best[rid] = (key, t, rec)
+    counts = {}
+    for _, _, rec in best.values():
+        user = rec.get("user_id")
+        if user is not None:
+            counts[user] = counts.get(user, 0) + 1
+    user = min(counts, key=lambda u: (-counts[u], u))
+    want = sorted(((rid, t, rec.get("role"), rec.get("content"), rec.get("model"))
+                   for rid, (_, t, rec) in best.items() if rec.get("user_id") == user),
+                  key=lambda r: (r[1] is None, r[1]), reverse=False)
+    got = [tuple(r) for r in detections.user_transcript(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr) and got
+    times = [r[1] for r in got]
+    assert times == sorted(times, reverse=True)

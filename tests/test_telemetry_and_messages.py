@@ -104,3 +104,28 @@ def test_message_log_loader(spark, sf001):
             best[key] = cand
     got = {(r.vendor, r.id): (r.ingest_time, r.message_id) for r in messages.load_message_log(spark, sf001).collect()}
     assert got == best and best
+
+
+def test_token_usage_daily(spark, sf001):
+    want = {}
+    for key, doc in _bodies(spark, sf001, "metrics"):
+        for rm in doc.get("resourceMetrics") or []:
+            res = _attrs((rm.get("resource") or {}).get("attributes"))
+            email = res.get("user.email")
+            email = email.lower() if email is not None else None
+            for sm in rm.get("scopeMetrics") or []:
+                for m in sm.get("metrics") or []:
+                    if m.get("name") != "agent.token.usage":
+                        continue
+                    for kind in ("sum", "gauge"):
+                        for p in (m.get(kind) or {}).get("dataPoints") or []:
+                            a = _attrs(p.get("attributes"))
+                            t = _ts(p.get("timeUnixNano"))
+                            g = (t.date() if t else None, email, a.get("model"), a.get("type"))
+                            v = p["asDouble"] if p.get("asDouble") is not None else (
+                                float(p["asInt"]) if p.get("asInt") is not None else None)
+                            tokens, points = want.get(g, (0.0, 0))
+                            want[g] = (tokens + (v or 0.0), points + 1)
+    got = {(r.day, r.user_email, r.model, r.token_type): (r.tokens, r.points)
+           for r in telemetry.token_usage_daily(spark, sf001).collect()}
+    assert got == want and want
