@@ -117,3 +117,7 @@ def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     cols = ["vendor", "event_time", "ingest_time"]
     events = f.events(chats=True).select(*cols).unionByName(f.logs().select(*cols))
     return d.feed_freshness(events, AS_OF)
+
+
+def key_used_after_deletion(spark: SparkSession, root: str) -> DataFrame:
+    return d.key_used_after_deletion(Feeds(spark, root).events())

@@ -367,3 +367,29 @@ def feed_freshness(events: DataFrame, as_of) -> DataFrame:
                                         F.count(F.lit(1)).alias("events"))
     lag = (F.unix_micros(end) - F.unix_micros("newest_event")) / F.lit(1_000_000.0)
     return newest.select("vendor", "newest_event", "newest_ingest", "events", lag.alias("lag_seconds"))
+
+
+KEY_DELETED_ACTIVITY = ("admin_api_key_deleted", "scoped_api_key_deleted")
+KEY_DELETED_AUDIT = ("api_key.deleted",)
+
+
+def key_used_after_deletion(events: DataFrame) -> DataFrame:
+    """API keys that still act after their own deletion, per platform.
+
+    A key's deletion time is its earliest deletion event (the subject key of
+    the event); a use is any event whose actor is that key at a later time.
+    One row per key with uses after deletion: first and last such use and how
+    many. Uses are aggregated with a partial step, so a busy key costs no more
+    than a quiet one; the deletions side has one row per deleted key.
+    """
+    deleted = events.filter(
+        typed(KEY_DELETED_ACTIVITY, KEY_DELETED_AUDIT) & F.col("subject_api_key_id").isNotNull()
+        & F.col("event_time").isNotNull()
+    ).groupBy("vendor", F.col("subject_api_key_id").alias("api_key_id")).agg(
+        F.min("event_time").alias("deleted_at"))
+    uses = events.filter(F.col("actor_api_key_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "vendor", F.col("actor_api_key_id").alias("api_key_id"), "event_time")
+    after = uses.join(deleted, on=["vendor", "api_key_id"]).filter(F.col("event_time") > F.col("deleted_at"))
+    return after.groupBy("vendor", "api_key_id", "deleted_at").agg(
+        F.min("event_time").alias("first_use_after"), F.max("event_time").alias("last_use_after"),
+        F.count(F.lit(1)).alias("uses_after"))
