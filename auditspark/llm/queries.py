@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditspark.llm import exact_dedup, language, mixing, near_duplicates, packing
+from auditspark.llm import (
+    exact_dedup, extraction, language, licenses, mixing, near_duplicates, packing, personal_data, quality, secrets,
+)
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -35,3 +37,28 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Every document's language from its text, its declared language and its source."""
     return language.identify(_documents(spark, root))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts by kind and all spans."""
+    return secrets.digest(secrets.scan_secrets(_documents(spark, root)))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's measures, its probability of being good and whether it is kept."""
+    return quality.judge_quality(_documents(spark, root))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans."""
+    return personal_data.digest(personal_data.scan_personal_data(_documents(spark, root)))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_main_text(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License notices quoted in every document."""
+    return licenses.scan_licenses(_documents(spark, root))
