@@ -9,6 +9,7 @@ cell is left. Every round works on whole sequences' leftovers only, so its input
 from __future__ import annotations
 
 import os
+import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ CELL_ROWS, FAN_IN = 20_000, 8
 #: on at most this many, the emptiest, and emits the others as they are.
 NEARLY_FULL, HANDED_ON = 0.02, 2_000
 #: Words whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, bin long, offset long, done boolean"
 
@@ -64,17 +65,22 @@ class WordIds(dict):
         lower = word.lower()
         core = lower.rstrip(".,")
         if core.isalpha() and (core.isascii() or "Σ" not in word and unicodedata.is_normalized("NFC", word)):
-            ids = [t.id for t in self.model.tokenize(core.translate(self.letters))]
-            if len(core) < len(lower):
-                ids += [t.id for t in self.model.tokenize(lower[len(core):])]
+            if core != word:
+                packed = self[core] + self[lower[len(core):]]
+            else:
+                packed = self._packed([t.id for t in self.model.tokenize(core if core.isascii() else core.translate(self.letters))])
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            packed = self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if len(self) > REMEMBERED:
             self.clear()
             self[""] = b""
-        self[word] = packed = np.asarray(ids, "<u4").tobytes()
+        self[word] = packed
         return packed
 
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def of_text(self, text: str) -> bytes:
         for space in "\n\t\r":
             text = text.replace(space, " ")
