@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditspark.llm.tables import saved, text_of
+from auditspark.llm.tables import saved, text_digest, text_of
 
 #: Country suffixes of addresses and the language they speak for.
 SUFFIXES = {"at": "de", "de": "de", "es": "es", "fr": "fr", "mx": "es", "uk": "en", "us": "en"}
@@ -144,7 +144,7 @@ def identify(docs: DataFrame, languages: Sequence[str] = ("de", "en", "es", "fr"
     rows = docs.select(
         "doc_id", F.col("lang").alias("declared"), host.cast("string").alias("host"),
         F.regexp_extract(F.coalesce(address, F.lit("")), r"^\w+://[^/?#]*\.([a-z]+)(?=[:/?#]|$)", 1).alias("suffix"),
-        F.sha2(text_of("text"), 256).alias("text_sha256"), text_of("text").alias("text"))
+        text_digest("text").alias("text_sha256"), text_of("text").alias("text"))
     spoken = F.create_map(*[F.lit(x) for pair in SUFFIXES.items() for x in pair])
     evidence = zip(_declared(F.col("declared"), languages, declared_trust),
                    _declared(F.try_element_at(spoken, F.col("suffix")), languages, suffix_trust))
@@ -180,5 +180,5 @@ def keep_known_languages(docs: DataFrame, languages: Sequence[str] = ("de", "en"
     """The rows of ``docs`` whose language is one of ``languages``; what has none goes."""
     decided = identify(docs, languages).select(
         F.struct("doc_id", "text_sha256").alias("_row"), "kept").where("not kept").select("_row").distinct()
-    own = F.struct(F.col("doc_id").alias("doc_id"), F.sha2(text_of("text"), 256).alias("text_sha256"))
+    own = F.struct(F.col("doc_id").alias("doc_id"), text_digest("text").alias("text_sha256"))
     return docs.join(saved(decided, "without-language"), own.eqNullSafe(F.col("_row")), "left_anti")

@@ -57,9 +57,8 @@ def _uniform(id_column: str, seed: int) -> Column:
 
 
 def _rank_key(u: Column, chance: Column) -> Column:
-    """The Pareto rank key q as q / (1 + q), which lies in (0, 1) and keeps the order."""
-    key = (u / (1 - u)) / (chance / (1 - chance))
-    return key / (1 + key)
+    """The Pareto rank key q as q / (1 + q), multiplied out: it lies in (0, 1] and keeps the order."""
+    return u * (1 - chance) / (u * (1 - chance) + chance * (1 - u))
 
 
 def _expected(preference: Column, max_copies: int) -> Column:

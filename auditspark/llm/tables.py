@@ -42,15 +42,16 @@ def keep_decided(docs: DataFrame, decided: DataFrame) -> DataFrame:
 
     ``decided`` has ``doc_id, text_sha256, kept`` for every row of ``docs``, and keeps one row of
     those that share both. What goes is a slim table of ids and digests. Rows that a table repeats
-    cannot be told apart by it; they are reduced to one in a second step, if there are any.
+    cannot be told apart by it; they are reduced to one in a second step, if there are any. The table
+    grows with the corpus, so it is merged and never broadcast.
     """
     per_row = decided.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     key = F.struct("doc_id", "text_sha256").alias("_row")
     goes = saved(per_row.where("not kept").select(key), "rows-to-drop")
     again = saved(per_row.where("kept and rows > 1").select(key), "repeated-rows")
     own = F.struct(F.col("doc_id").alias("doc_id"), text_digest("text").alias("text_sha256"))
-    kept = docs.join(goes, own.eqNullSafe(F.col("_row")), "left_anti")
+    kept = docs.join(goes.hint("merge"), own.eqNullSafe(F.col("_row")), "left_anti")
     if again.isEmpty():
         return kept
-    once = docs.join(again, own.eqNullSafe(F.col("_row")), "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(again, own.eqNullSafe(F.col("_row")), "left_anti").unionByName(once)
+    once = docs.join(again.hint("merge"), own.eqNullSafe(F.col("_row")), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(again.hint("merge"), own.eqNullSafe(F.col("_row")), "left_anti").unionByName(once)
