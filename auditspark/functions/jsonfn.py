@@ -27,15 +27,21 @@ from .times import col_of
 # need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_END_MARK = "\u241cend of record\u241c"
 _NUMERIC = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def strict_object(line) -> Column:
-    """The line parsed as a variant when it is one strict JSON object, else null."""
-    text = F.trim(col_of(line))
-    v = F.try_parse_json(text)
-    is_object = F.schema_of_variant(v).startswith("OBJECT") & text.endswith("}")
-    return F.when(is_object, v)
+    """The line parsed as a variant when it is one strict JSON object, else null.
+
+    The parser stops after a complete value and ignores the rest, so the line is
+    read as the first item of an array that must go on with an end mark: text
+    after the object then breaks the array or moves the mark.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), col_of(line), F.lit(f',"{_END_MARK}"]')))
+    record = F.try_variant_get(items, "$[0]", "variant")
+    whole = F.try_variant_get(items, "$[1]", "string") == _END_MARK
+    return F.when(whole & F.schema_of_variant(record).startswith("OBJECT"), record)
 
 
 def field(v: Column, name: str) -> Column:

@@ -361,7 +361,7 @@ def feed_freshness(events: DataFrame, as_of) -> DataFrame:
     """Per feed: newest event time and ingest time up to ``as_of``, and how
     far the newest event lags ``as_of`` in seconds."""
     end = ts_lit(as_of)
-    rows = events.filter(F.col("event_time").isNotNull() & (F.col("event_time") <= end))
+    rows = events.filter((F.col("event_time") <= end) & (F.col("ingest_time") <= end))
     newest = rows.groupBy("vendor").agg(F.max("event_time").alias("newest_event"),
                                         F.max("ingest_time").alias("newest_ingest"),
                                         F.count(F.lit(1)).alias("events"))

@@ -43,13 +43,17 @@ def user_activity_anomalies(activity: DataFrame, min_z: float = 3.0, rare_share:
     the user's active hours and the share of events per hour of day. An hour
     is reported when its count is ``min_z`` deviations above the mean, or when
     it falls in an hour of day holding under ``rare_share`` of the user's
-    events. Users with fewer than ``min_active_hours`` active hours have no
-    stable profile and are skipped.
+    events. A user with fewer than ``min_active_hours`` active hours has no
+    stable profile and is held against the pooled profile of all users.
     """
     rows = activity.filter(F.col("user_email").isNotNull() & F.col("event_time").isNotNull()).select(
         F.lower("user_email").alias("user_email"), "vendor", utc_hour("event_time").alias("hour"))
     hourly = rows.groupBy("user_email", "hour").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("vendor").alias("feeds"))
+    pool = hourly.agg(F.avg("events"), F.stddev_pop("events"), F.sum("events").alias("total"))
+    pooled_mean, pooled_std, pooled_total = (pool.select(c).scalar() for c in pool.columns)
+    pooled_hours = hourly.groupBy(F.hour("hour").alias("h")).agg(F.sum("events").alias("n")).agg(
+        F.map_from_entries(F.collect_list(F.struct("h", "n")))).scalar()  # one entry per hour of the day
     by_user = Window.partitionBy("user_email")
     by_hour_of_day = Window.partitionBy("user_email", F.hour("hour"))
     scored = (
@@ -58,12 +62,16 @@ def user_activity_anomalies(activity: DataFrame, min_z: float = 3.0, rare_share:
         .withColumn("std_events", F.stddev_pop("events").over(by_user))
         .withColumn("total_events", F.sum("events").over(by_user))
         .withColumn("hour_of_day_share", F.sum("events").over(by_hour_of_day) / F.col("total_events"))
+        .withColumns({"pooled_mean": pooled_mean, "pooled_std": pooled_std,
+                      "pooled_share": F.try_element_at(pooled_hours, F.hour("hour")) / pooled_total})
+        .withColumns({own: F.when(F.col("active_hours") >= min_active_hours, F.col(own)).otherwise(F.col(pooled))
+                      for own, pooled in (("mean_events", "pooled_mean"), ("std_events", "pooled_std"),
+                                          ("hour_of_day_share", "pooled_share"))})
         .withColumn("z_score", F.when(F.col("std_events") > 0,
                                       (F.col("events") - F.col("mean_events")) / F.col("std_events")))
     )
     flagged = scored.filter(
-        (F.col("active_hours") >= min_active_hours)
-        & ((F.col("z_score") >= min_z) | (F.col("hour_of_day_share") < rare_share))
+        (F.col("z_score") >= min_z) | (F.col("hour_of_day_share") < rare_share)
     )
     return flagged.select(
         "user_email", "hour", "events", "feeds", "mean_events", "std_events", "z_score", "hour_of_day_share",

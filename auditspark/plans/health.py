@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.constants import AUDIT
 from ..functions.times import epoch_seconds, floor_bin, ts_lit, utc_hour
+from ..operators.positions import neighbours
 
 PERIOD = 300
 
@@ -74,39 +75,17 @@ def dead_letter_alarm(depths: DataFrame, period_seconds: int = PERIOD) -> DataFr
 def feed_gaps(events: DataFrame, as_of, gap: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
     """Stretches of at least ``gap`` with no event, per feed, including the open one.
 
-    A gap of at least an hour always spans hour buckets, so the plan first
-    reduces events to each feed's earliest and latest time per hour (a partial
-    aggregate), then pairs each bucket's latest with the next bucket's earliest.
+    Each distinct event time is paired with the next one of its feed by range
+    partitions, so a busy feed is spread over many tasks whatever ``gap`` is.
     """
     end = ts_lit(as_of)
-    rows = events.filter(F.col("event_time").isNotNull() & (F.col("event_time") <= end))
-    buckets = rows.groupBy("vendor", utc_hour("event_time").alias("h")).agg(
-        F.min("event_time").alias("lo"), F.max("event_time").alias("hi")
-    )
-    w = Window.partitionBy("vendor").orderBy("h")
-    pairs = buckets.select(
-        "vendor", F.col("hi").alias("gap_start"),
-        F.coalesce(F.lead("lo").over(w), end).alias("gap_end"),
-    )
-    inner = rows.select("vendor", "event_time")
-    within = _gaps_within_hours(inner, gap)
-    seconds = F.floor((F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(1_000_000)).cast("long")
-    candidates = pairs.unionByName(within)
-    min_micros = int(gap.total_seconds() * 1_000_000)
-    return candidates.filter(
-        (F.unix_micros("gap_end") - F.unix_micros("gap_start")) >= F.lit(min_micros)
-    ).select("vendor", "gap_start", "gap_end", seconds.alias("gap_seconds"))
-
-
-def _gaps_within_hours(rows: DataFrame, gap: dt.timedelta) -> DataFrame:
-    """Gaps inside one hour bucket; none when the threshold is an hour or more."""
-    spark = rows.sparkSession
-    if gap >= dt.timedelta(hours=1):
-        return spark.createDataFrame([], "vendor string, gap_start timestamp, gap_end timestamp")
-    w = Window.partitionBy("vendor", utc_hour("event_time")).orderBy("event_time")
-    return rows.select(
-        "vendor", F.col("event_time").alias("gap_start"), F.lead("event_time").over(w).alias("gap_end")
-    ).filter(F.col("gap_end").isNotNull())
+    times = events.filter(F.col("event_time").isNotNull() & (F.col("event_time") <= end)).select(
+        "vendor", "event_time").distinct()
+    pairs = neighbours(times, ["vendor"], "event_time").select(
+        "vendor", F.col("event_time").alias("gap_start"), F.coalesce("next", end).alias("gap_end"))
+    micros = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return pairs.filter(micros >= F.lit(int(gap.total_seconds() * 1_000_000))).select(
+        "vendor", "gap_start", "gap_end", F.floor(micros / F.lit(1_000_000)).cast("long").alias("gap_seconds"))
 
 
 def login_rate_drop(events: DataFrame, start, end, baseline_hours: int = 168, ratio: float = 0.5,

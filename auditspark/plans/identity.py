@@ -59,12 +59,12 @@ def graph(node_sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` with the smallest node label of each component."""
     spark = nodes.sparkSession
     checkpoint_root(spark)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels, edges["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label").alias("offer"))
         best = labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), on="node", how="left")
@@ -77,8 +77,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def identity_components(activity_records: DataFrame, audit_records: DataFrame) -> DataFrame:

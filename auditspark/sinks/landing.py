@@ -12,7 +12,7 @@ The reader also accepts plain ``<feed>/<prefix>/yyyy/mm/dd/hh`` folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.constants import FLUSH_SIZE
@@ -42,14 +42,18 @@ def flush_batches(events: DataFrame, size: int = FLUSH_SIZE, interval_seconds: i
 
 
 def write_landing(events: DataFrame, root: str, prefix: str = "audit", size: int = FLUSH_SIZE) -> None:
-    """Write ``raw`` lines of ``(vendor, id, event_time, ingest_time, raw)`` events."""
+    """Write ``raw`` lines of ``(vendor, id, event_time, ingest_time, raw)`` events.
+
+    The prefix is part of the path and no partition column: the writer keeps the
+    rows' order only if they are sorted by exactly its partition columns.
+    """
     batched = flush_batches(events, size).select(
-        "vendor", F.lit(prefix).alias("prefix"),
+        "vendor",
         F.year("ingest_hour").alias("year"), F.month("ingest_hour").alias("month"),
         F.dayofmonth("ingest_hour").alias("day"), F.hour("ingest_hour").alias("hour"),
         "batch_no", "event_time", "id", F.col("raw").alias("value"),
     )
-    parts = ["vendor", "prefix", *HOUR_PARTS]
+    parts = ["vendor", *HOUR_PARTS]
     routed = batched.repartition(*parts, "batch_no").sortWithinPartitions(
         *parts, "batch_no", F.col("event_time").asc_nulls_first(), "id"
     )
@@ -59,7 +63,7 @@ def write_landing(events: DataFrame, root: str, prefix: str = "audit", size: int
         .option("compression", "gzip")
         .option("maxRecordsPerFile", size)
         .partitionBy(*parts)
-        .text(root)
+        .text(f"{root}/{prefix}")
     )
 
 
@@ -70,7 +74,7 @@ _PATH_PARTS = (
 
 def landing_files(spark: SparkSession, root: str, vendor: str | None = None) -> DataFrame:
     """Every line of the landing objects with its file path and folder hour."""
-    path = root if vendor is None else f"{root}/vendor={vendor}"
+    path = root if vendor is None else f"{root}/*/vendor={vendor}"
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
     file_path = F.col("_metadata.file_path")
     return lines.select(
@@ -94,14 +98,15 @@ def read_landing(spark: SparkSession, root: str, vendor: str,
                  fields=("id", "created_at", "type", "organization_id")) -> DataFrame:
     """Lake columns from one feed's landing objects.
 
-    Blank and malformed lines are skipped. Keys match regardless of case, so
-    the line is read as a string map and its keys lower-cased.
+    Blank and malformed lines are skipped. Keys match regardless of case; of two
+    keys that differ only in case, the first in the line counts.
     """
     files = landing_files(spark, root, vendor)
     parsed = files.filter(F.trim("line") != "").select(
-        F.transform_keys(F.from_json("line", "map<string,string>"), lambda k, v: F.lower(k)).alias("m"),
-        *HOUR_PARTS,
+        F.map_entries(F.from_json("line", "map<string,string>")).alias("m"), *HOUR_PARTS,
     ).filter(F.col("m").isNotNull())
-    return parsed.select(
-        *[F.try_element_at("m", F.lit(name.lower())).alias(name) for name in fields], *HOUR_PARTS
-    )
+
+    def value(name: str) -> Column:
+        return F.get(F.filter("m", lambda x: F.lower(x["key"]) == name.lower()), F.lit(0))["value"]
+
+    return parsed.select(*[value(name).alias(name) for name in fields], *HOUR_PARTS)

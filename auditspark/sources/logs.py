@@ -142,12 +142,12 @@ def with_record_time(rows: DataFrame) -> DataFrame:
     candidates = [(n, field(rec, n)) for n in TIME_FIELDS]
     candidates += [(n, _entry_variant(n)) for n in ENTRY_TIME_FIELDS]
     source, chosen = _first_truthy(candidates)
-    return rows.withColumn("_source", source).withColumn("_chosen", chosen).select(
+    return rows.withColumn("_source", source).withColumn("_chosen", chosen).withColumn(
+        "_time", F.when(F.col("_source").isNotNull(), _time_of(F.col("_chosen")))).select(
         "*",
-        F.coalesce(F.when(F.col("_source").isNotNull(), _time_of(F.col("_chosen"))), F.col("listed_at")).alias(
-            "event_time"),
-        F.coalesce(F.col("_source"), F.lit("listed_at")).alias("source"),
-    ).drop("_source", "_chosen")
+        F.coalesce("_time", "listed_at").alias("event_time"),
+        F.when(F.col("_time").isNotNull(), F.col("_source")).otherwise("listed_at").alias("source"),
+    ).drop("_source", "_chosen", "_time")
 
 
 def _entry_variant(name: str) -> Column:

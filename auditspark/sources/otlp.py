@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.jsonfn import strict_object
 from ..functions.times import nanos_to_ts
 
 _ATTRS = "array<struct<key:string,value:struct<stringValue:string>>>"
@@ -47,7 +48,7 @@ def attribute_map(attributes: Column) -> Column:
 
 
 def readable(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
+    return strict_object(body).isNotNull()
 
 
 def flatten_otlp_logs(exports: DataFrame) -> DataFrame:
