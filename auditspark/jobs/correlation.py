@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.constants import CHAT_ACTIVITY, COMPLIANCE_ACCESS, FOLLOW_UP
 from ..functions.times import nanos_to_ts
 from ..operators.standard import STANDARD_COLUMNS
 from ..plans import correlation as c
 from ..plans import estimates as est
 from ..plans.identity import identity_components as components
+from ..plans.library import of_types
 from .common import AS_OF, Feeds
 
 ALLOWED_RANGES = ("198.18.7.0/24", "10.0.0.0/8")
@@ -17,20 +19,23 @@ ALLOWED_RANGES = ("198.18.7.0/24", "10.0.0.0/8")
 
 def correlate_prompt(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
-    return c.correlate_prompt(f.table("otel_records"), f.events(audit=False))
+    wanted = F.col("event_type").contains(CHAT_ACTIVITY)
+    return c.correlate_prompt(f.table("otel_records"), f.events(audit=False, where=wanted))
 
 
 def actions_after_costly_call(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
-    return c.actions_after_costly_call(f.table("otel_records"), f.events(audit=False))
+    wanted = F.col("event_type").rlike(FOLLOW_UP)
+    return c.actions_after_costly_call(f.table("otel_records"), f.events(audit=False, where=wanted))
 
 
 def new_ips_per_key(spark: SparkSession, root: str) -> DataFrame:
-    return c.new_ips_per_key(Feeds(spark, root).events(audit=False), AS_OF)
+    return c.new_ips_per_key(Feeds(spark, root).events(audit=False, where=of_types(COMPLIANCE_ACCESS)), AS_OF)
 
 
 def access_outside_allowlist(spark: SparkSession, root: str) -> DataFrame:
-    return c.access_outside_allowlist(Feeds(spark, root).events(audit=False), ALLOWED_RANGES)
+    return c.access_outside_allowlist(
+        Feeds(spark, root).events(audit=False, where=of_types(COMPLIANCE_ACCESS)), ALLOWED_RANGES)
 
 
 def enrich_geo(spark: SparkSession, root: str) -> DataFrame:

@@ -2,38 +2,53 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.constants import (
+    ACCESS_CONFIG, ADMIN, COMPLIANCE_ACCESS, FAILED_AUTH_ACTIVITY, FAILED_AUTH_AUDIT, KEY_CREATED, LOGIN_BURST, POSTURE,
+)
 from ..operators.standard import chat_standard
 from ..plans import detections as d
+from ..plans.library import of_types, trailing, typed
 from .common import AS_OF, Feeds
 
 POLLER_KEY = "apikey_01HVR3K8Z2QF7N4MWD9XBTC5PA"
 
 
+def _failed_auth():
+    return typed(FAILED_AUTH_ACTIVITY, FAILED_AUTH_AUDIT)
+
+
+def _last(days: int):
+    return trailing("event_time", AS_OF, dt.timedelta(days=days))
+
+
 def latest_events(spark: SparkSession, root: str) -> DataFrame:
     return d.latest_events(Feeds(spark, root).events(activity=False), "openai", n=10)
 
 
 def api_heartbeat(spark: SparkSession, root: str) -> DataFrame:
-    return d.api_heartbeat(Feeds(spark, root).events(audit=False), 300, POLLER_KEY)
+    return d.api_heartbeat(Feeds(spark, root).events(audit=False, where=of_types(COMPLIANCE_ACCESS)), 300, POLLER_KEY)
 
 
 def login_silence(spark: SparkSession, root: str) -> DataFrame:
-    return d.login_silence(Feeds(spark, root).events(activity=False), "2026-03-01T00:00:00Z", AS_OF, 3600)
+    return d.login_silence(Feeds(spark, root).events(activity=False, where=of_types("login.succeeded")),
+                           "2026-03-01T00:00:00Z", AS_OF, 3600)
 
 
 def keys_created(spark: SparkSession, root: str) -> DataFrame:
-    return d.keys_created(Feeds(spark, root).events(), AS_OF, hours=24)
+    return d.keys_created(Feeds(spark, root).events(where=of_types(*KEY_CREATED) & _last(1)), AS_OF, hours=24)
 
 
 def failed_login_bursts(spark: SparkSession, root: str) -> DataFrame:
-    return d.failed_login_bursts(Feeds(spark, root).events(), AS_OF)
+    return d.failed_login_bursts(Feeds(spark, root).events(where=of_types(*LOGIN_BURST)), AS_OF)
 
 
 def access_config_changes(spark: SparkSession, root: str) -> DataFrame:
-    return d.access_config_changes(Feeds(spark, root).events())
+    return d.access_config_changes(Feeds(spark, root).events(where=F.col("event_type").rlike(ACCESS_CONFIG)))
 
 
 def _chat_events(spark, root):
@@ -57,11 +72,12 @@ def file_access_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compliance_setting_changes(spark: SparkSession, root: str) -> DataFrame:
-    return d.compliance_setting_changes(Feeds(spark, root).events(audit=False))
+    return d.compliance_setting_changes(Feeds(spark, root).events(audit=False, where=of_types(*POSTURE)))
 
 
 def admin_actions_daily(spark: SparkSession, root: str) -> DataFrame:
-    return d.admin_actions_daily(Feeds(spark, root).events(activity=False), AS_OF, days=7)
+    wanted = F.col("event_type").rlike(ADMIN) & _last(7)
+    return d.admin_actions_daily(Feeds(spark, root).events(activity=False, where=wanted), AS_OF, days=7)
 
 
 def chat_volume_spikes(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +85,7 @@ def chat_volume_spikes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ips_per_key(spark: SparkSession, root: str) -> DataFrame:
-    return d.ips_per_key(Feeds(spark, root).events(audit=False))
+    return d.ips_per_key(Feeds(spark, root).events(audit=False, where=of_types(COMPLIANCE_ACCESS)))
 
 
 def answer_soc_question(spark: SparkSession, root: str) -> DataFrame:
@@ -81,19 +97,20 @@ def impossible_travel_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def takeover_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return d.takeover_candidates(Feeds(spark, root).events())
+    return d.takeover_candidates(Feeds(spark, root).events(where=_failed_auth()))
 
 
 def dashboard_requests_today(spark: SparkSession, root: str) -> DataFrame:
-    return d.dashboard_requests_today(Feeds(spark, root).events(audit=False), "2026-03-31")
+    wanted = of_types(COMPLIANCE_ACCESS) & _last(1)
+    return d.dashboard_requests_today(Feeds(spark, root).events(audit=False, where=wanted), "2026-03-31")
 
 
 def dashboard_failures_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return d.dashboard_failures_by_day(Feeds(spark, root).events())
+    return d.dashboard_failures_by_day(Feeds(spark, root).events(where=_failed_auth()))
 
 
 def dashboard_failing_users(spark: SparkSession, root: str) -> DataFrame:
-    return d.dashboard_failing_users(Feeds(spark, root).events(), AS_OF, hours=24, minimum=5)
+    return d.dashboard_failing_users(Feeds(spark, root).events(where=_failed_auth() & _last(1)), AS_OF, hours=24, minimum=5)
 
 
 def user_transcript(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +122,8 @@ def user_transcript(spark: SparkSession, root: str) -> DataFrame:
 
 
 def login_after_failures(spark: SparkSession, root: str) -> DataFrame:
-    return d.login_after_failures(Feeds(spark, root).events())
+    wanted = _failed_auth() | typed(d.LOGIN_SUCCESS_ACTIVITY, d.LOGIN_SUCCESS_AUDIT)
+    return d.login_after_failures(Feeds(spark, root).events(where=wanted))
 
 
 def tool_denials_daily(spark: SparkSession, root: str) -> DataFrame:

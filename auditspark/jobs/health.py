@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import health as h
+from ..plans.library import of_types
 from .common import AS_OF, Feeds
 
 MONTH_START = "2026-03-01T00:00:00Z"
@@ -27,4 +28,5 @@ def feed_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def login_rate_drop(spark: SparkSession, root: str) -> DataFrame:
-    return h.login_rate_drop(Feeds(spark, root).events(activity=False), MONTH_START, AS_OF)
+    return h.login_rate_drop(
+        Feeds(spark, root).events(activity=False, where=of_types("login.succeeded")), MONTH_START, AS_OF)

@@ -135,25 +135,34 @@ def analytic_audit(records: DataFrame) -> DataFrame:
     return records.select("id", "effective_at", "type", "actor", project, *details, "fetched_at")
 
 
-def _first_per_id(rows: DataFrame) -> DataFrame:
-    return first_copy(rows.filter(has_id()), ["vendor", "id"], ["ingest_time"])
+def _first_per_id(rows: DataFrame, where: Column | None = None) -> DataFrame:
+    """The earliest copy of each id, of all ids or of those with a copy that meets ``where``.
+
+    Copies of an event can differ, so ``where`` picks ids and not rows: every copy of a picked id
+    takes part, and the caller filters the result again. Only these copies are shuffled.
+    """
+    rows = rows.filter(has_id())
+    if where is not None:
+        rows = rows.join(rows.filter(where).select("id"), on="id", how="left_semi")
+    return first_copy(rows, ["vendor", "id"], ["ingest_time"])
 
 
-def activity_events(records: DataFrame, with_raw: bool = True) -> DataFrame:
+def activity_events(records: DataFrame, with_raw: bool = True, where: Column | None = None) -> DataFrame:
     """Activity events, one per non-empty id; the earliest fetch wins.
 
-    Without ``raw``, only the columns the queries read are scanned and shuffled.
+    Without ``raw``, only the columns the queries read are scanned and shuffled. With ``where``, a
+    condition on ``vendor``, ``event_type`` and ``event_time``, only events with a copy that meets it.
     """
     if not with_raw:
-        return _first_per_id(activity_rows(analytic_activity(records), with_raw=False))
-    return _first_per_id(activity_rows(records))
+        return _first_per_id(activity_rows(analytic_activity(records), with_raw=False), where)
+    return _first_per_id(activity_rows(records), where)
 
 
-def audit_events(records: DataFrame, with_raw: bool = True) -> DataFrame:
-    """Audit events, one per non-empty id; the earliest fetch wins."""
+def audit_events(records: DataFrame, with_raw: bool = True, where: Column | None = None) -> DataFrame:
+    """Audit events, one per non-empty id; the earliest fetch wins. ``where`` as for the activity feed."""
     if not with_raw:
-        return _first_per_id(audit_rows(analytic_audit(records), with_raw=False))
-    return _first_per_id(audit_rows(records))
+        return _first_per_id(audit_rows(analytic_audit(records), with_raw=False), where)
+    return _first_per_id(audit_rows(records), where)
 
 
 def normalize_feeds(activity_records: DataFrame, audit_records: DataFrame) -> DataFrame:

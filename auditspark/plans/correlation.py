@@ -152,11 +152,15 @@ def ranges_by_prefix(ranges: DataFrame, bits: int = PREFIX_BITS) -> DataFrame:
 
 
 def enrich_geo(events: DataFrame, ranges: DataFrame, bits: int = PREFIX_BITS) -> DataFrame:
-    """Location of each event's IPv4 source address; nulls when none matches."""
+    """Location of each event's IPv4 source address; nulls when none matches.
+
+    Addresses that are no IPv4 have no prefix. They get a negative one each, which no range has, so
+    that the join spreads them over all tasks.
+    """
     shift = 32 - bits
     located = events.filter(F.col("source_ip").isNotNull()).select(
         "vendor", "id", "source_ip", ipv4_to_long(F.col("source_ip")).alias("_ip")
-    ).withColumn("_prefix", F.shiftright("_ip", shift))
+    ).withColumn("_prefix", F.coalesce(F.shiftright("_ip", shift), -1 - F.pmod(F.xxhash64("id"), F.lit(1 << bits))))
     table = ranges_by_prefix(ranges, bits).select(
         "_prefix", "range_start", "range_end", "country_code", "region", "city", "network"
     )

@@ -5,8 +5,7 @@ forwarded volume, failed authentication, API key lifecycle, the log poller's
 own compliance API access, users by source addresses and users by platform.
 Each takes events and an explicit ``as_of`` so results are reproducible.
 
-All of them filter first (types and a trailing window that reach the scan or
-the first aggregate), then aggregate with a partial step before the shuffle.
+All of them filter first, then aggregate with a partial step before the shuffle.
 """
 
 from __future__ import annotations
@@ -36,6 +35,11 @@ def typed(activity_types, audit_types):
     )
 
 
+def of_types(*types: str):
+    """Events of any of ``types``, whatever the feed."""
+    return F.col("event_type").isin(*types)
+
+
 def select_events(events: DataFrame, as_of, lookback: dt.timedelta, vendors=None, types=None,
                   pattern: str | None = None) -> DataFrame:
     """The filter the queries share: a trailing window ``[as_of - lookback,
@@ -123,21 +127,27 @@ def actor_ip_distribution(events: DataFrame, as_of, days: int = 7, limit: int |
     """Users seen from more than one address, most addresses first.
 
     Only signed-in users' emails count, as written (case variants differ).
+    Users are ranked first, and addresses are listed only for those returned.
     """
     rows = events.filter(
         F.col("vendor").isin(ACTIVITY, AUDIT)
         & trailing("event_time", as_of, dt.timedelta(days=days))
         & F.col("session_email").isNotNull() & F.col("source_ip").isNotNull()
     )
-    grouped = rows.groupBy(F.col("session_email").alias("user_email")).agg(
-        F.count_distinct("source_ip").alias("distinct_ips"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
-        F.sort_array(F.collect_set("source_ip")).alias("source_ips"),
+    pairs = rows.groupBy(F.col("session_email").alias("user_email"), "source_ip").agg(
+        F.count(F.lit(1)).alias("uses"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    order = (F.col("distinct_ips").desc(), F.col("event_count").desc(), F.col("user_email").asc())
+    users = pairs.groupBy("user_email").agg(
+        F.count(F.lit(1)).alias("distinct_ips"),
+        F.sum("uses").alias("event_count"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
     ).filter(F.col("distinct_ips") > 1)
-    ordered = grouped.orderBy(F.col("distinct_ips").desc(), F.col("event_count").desc(), F.col("user_email").asc())
-    return ordered.limit(limit) if limit else ordered
+    if limit:
+        users = users.orderBy(*order).limit(limit)
+    addresses = pairs.join(users.select("user_email"), on="user_email", how="left_semi").groupBy("user_email").agg(
+        F.sort_array(F.collect_list("source_ip")).alias("source_ips"))
+    return users.join(addresses, on="user_email").orderBy(*order)
 
 
 def cross_vendor_cohorts(events: DataFrame, as_of, days: int = 7) -> DataFrame:
