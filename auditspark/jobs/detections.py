@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.constants import (
     ACCESS_CONFIG, ADMIN, COMPLIANCE_ACCESS, FAILED_AUTH_ACTIVITY, FAILED_AUTH_AUDIT, KEY_CREATED, LOGIN_BURST, POSTURE,
+    SOC_TOPICS,
 )
 from ..operators.standard import chat_standard
 from ..plans import detections as d
@@ -89,7 +91,8 @@ def ips_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def answer_soc_question(spark: SparkSession, root: str) -> DataFrame:
-    return d.answer_soc_question(Feeds(spark, root).events())
+    wanted = d.matches_presets(chain.from_iterable(SOC_TOPICS.values()))
+    return d.answer_soc_question(Feeds(spark, root).events(where=wanted))
 
 
 def impossible_travel_candidates(spark: SparkSession, root: str) -> DataFrame:

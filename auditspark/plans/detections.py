@@ -11,6 +11,8 @@ spread over many tasks instead of one.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -200,10 +202,11 @@ def ips_per_key(events: DataFrame) -> DataFrame:
     )
 
 
-def _preset_match(preset: str) -> Column:
-    if preset.endswith("*"):
-        return F.col("event_type").startswith(preset[:-1])
-    return F.col("event_type") == F.lit(preset)
+def matches_presets(presets: Iterable[str]) -> Column:
+    """Events of any preset type; a trailing ``*`` stands for any ending."""
+    kind = F.col("event_type")
+    return reduce(Column.__or__, [
+        kind.startswith(preset[:-1]) if preset.endswith("*") else kind == preset for preset in presets])
 
 
 def answer_soc_question(events: DataFrame, topics: dict | None = None) -> DataFrame:
@@ -213,13 +216,7 @@ def answer_soc_question(events: DataFrame, topics: dict | None = None) -> DataFr
     answer several topics.
     """
     topics = topics or SOC_TOPICS
-    flags = []
-    for topic, presets in topics.items():
-        cond = None
-        for preset in presets:
-            m = _preset_match(preset)
-            cond = m if cond is None else cond | m
-        flags.append(F.when(cond, F.lit(topic)))
+    flags = [F.when(matches_presets(presets), F.lit(topic)) for topic, presets in topics.items()]
     rows = events.filter(F.col("vendor").isin(ACTIVITY, AUDIT))
     return rows.select(
         F.explode(F.array_compact(F.array(*flags))).alias("topic"), "vendor", "id", "event_time", "event_type"
