@@ -28,6 +28,7 @@ TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[/!?a-z][^>]*(?:>|\Z)", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+LAYOUT = re.compile(r"(?:has|no|with|without)[-_]")
 SPACE = re.compile(r"\s+")
 
 #: Elements within a line of text; all others start a block.
@@ -48,13 +49,17 @@ LEAST_SHARE = 0.2
 
 
 def _marked(tag: str, attributes: str, inside: bool) -> bool:
-    """Whether an element holds something else than the article; an article may have its own header."""
+    """Whether an element holds something else than the article.
+
+    An article may have its own header, and articles inside it may be its readers' comments. Classes
+    that tell what a layout has or lacks ("has-sidebar", "no-comments") do not name the element.
+    """
     if tag in ASIDE and not (tag == "header" and inside):
         return True
-    if tag in ("html", "body", "article", "main") or not attributes:
+    if tag in ("html", "body", "main") or tag == "article" and not inside or not attributes:
         return False
-    words = (w for found in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(filter(None, found.groups())).lower()))
-    return not MARKS.isdisjoint(words)
+    names = " ".join("".join(filter(None, found.groups())) for found in NAMES.finditer(attributes)).lower().split()
+    return any(not MARKS.isdisjoint(re.split(r"[^a-z]+", name)) for name in names if not LAYOUT.match(name))
 
 
 def blocks(page: str) -> Iterator[tuple[str, bool, str, int]]:
