@@ -50,13 +50,19 @@ def train(docs: DataFrame, languages: Sequence[str], per_language: int = 500) ->
     """Log probabilities of the trigram buckets, one column per language and one for no language.
 
     The sample is bounded: ``per_language`` documents for each of ``languages``, those with the
-    smallest hashed ids. Half of each language's probability is spread over all buckets, so letters
-    that the sample lacks do not rule a language out.
+    smallest hashed ids. Hashes spread evenly, so the share of them that holds twice as many documents
+    as needed is known from a count, and no more than that is ranked, however large the table is. Half
+    of each language's probability is spread over all buckets, so letters that the sample lacks do not
+    rule a language out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    labelled = docs.where(F.col("lang").isin(list(languages))).select("doc_id", "lang")
+    counts = labelled.groupBy("lang").count().agg(F.map_from_entries(F.collect_list(F.struct("lang", "count")))).scalar()
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 12) / F.lit(float(2**52))
     chosen = saved(
-        docs.where(F.col("lang").isin(list(languages))).select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+        labelled.withColumn("place", place)
+        .where(F.col("place") * F.try_element_at(counts, F.col("lang")) <= 2 * per_language)
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
         .select(F.col("doc_id").alias("id")).distinct(), "language-sample")
     sample = docs.join(chosen, F.col("doc_id") == F.col("id"), "left_semi").select("lang", text_of("text").alias("text"))
 
