@@ -53,10 +53,19 @@ def time_spine(start, end, step_seconds: int, name: str = "bin_start") -> Column
     return F.explode(F.sequence(first, last, F.expr(f"INTERVAL {step_seconds} SECONDS"))).alias(name)
 
 
-def login_silence(events: DataFrame, start, end, bin_seconds: int = 3600) -> DataFrame:
-    """Bins in ``[start, end)`` holding no successful audit-platform login."""
+def login_silence(events: DataFrame, start, end, bin_seconds: int = 3600,
+                  business_hours: tuple[int, int] | None = None, time_zone: str = "UTC") -> DataFrame:
+    """Bins in ``[start, end)`` holding no successful audit-platform login.
+
+    With ``business_hours``, such as ``(8, 18)``, only bins that start on a weekday from the first hour
+    up to, but not including, the second, in ``time_zone``: nobody logging in at night is no alarm.
+    """
     spark = events.sparkSession
     spine = spark.range(1).select(time_spine(start, end, bin_seconds))
+    if business_hours:
+        local = F.from_utc_timestamp("bin_start", time_zone)
+        spine = spine.filter((F.weekday(local) < 5) & (F.hour(local) >= business_hours[0])
+                             & (F.hour(local) < business_hours[1]))
     logins = events.filter(
         (F.col("vendor") == AUDIT) & (F.col("event_type") == "login.succeeded") & F.col("event_time").isNotNull()
     ).select(floor_bin("event_time", bin_seconds, epoch_seconds(start)).alias("bin_start")).distinct()
@@ -79,17 +88,23 @@ def keys_created(events: DataFrame, as_of, hours: int = 24) -> DataFrame:
 def failed_login_bursts(events: DataFrame, as_of, lookback: dt.timedelta = dt.timedelta(days=31),
                         bin_seconds: int = 300, threshold: int = 5, types=("sso_login_failed",
                                                                             "magic_link_login_failed",
-                                                                            "login.failed")) -> DataFrame:
-    """Failures per tumbling bin and email across both platforms above ``threshold``."""
+                                                                            "login.failed"),
+                        slide_seconds: int | None = None) -> DataFrame:
+    """Failures per bin and email across both platforms above ``threshold``.
+
+    Bins follow each other, or start every ``slide_seconds`` and overlap, which also finds bursts that
+    a boundary would cut in two.
+    """
     rows = events.filter(
         F.col("vendor").isin(ACTIVITY, AUDIT) & F.col("event_type").isin(*types)
         & trailing("event_time", as_of, lookback)
     )
     return (
-        rows.groupBy(floor_bin("event_time", bin_seconds).alias("bin_start"),
+        rows.groupBy(F.window("event_time", f"{bin_seconds} seconds", f"{slide_seconds or bin_seconds} seconds"),
                      F.col("session_email").alias("user_email"))
         .agg(F.count(F.lit(1)).alias("failures"))
         .filter(F.col("failures") > threshold)
+        .select(F.col("window.start").alias("bin_start"), "user_email", "failures")
     )
 
 
@@ -110,6 +125,13 @@ def dlp_card_numbers(chat_events: DataFrame, pattern: str = CARD) -> DataFrame:
     )
 
 
+def chat_transcript(chat_events: DataFrame, email: str) -> DataFrame:
+    """All chat messages of one user, by email in any case, newest first."""
+    rows = chat_events.filter((F.col("vendor") == CHATS) & (F.lower("user_email") == email.lower()))
+    return rows.select("id", "event_time", "chat_id", "role", F.col("content_text").alias("content")).orderBy(
+        F.col("event_time").desc_nulls_last(), "id")
+
+
 def telemetry_time(col: str = "Timestamp") -> Column:
     return nanos_to_ts(F.col(col))
 
@@ -376,8 +398,9 @@ def key_used_after_deletion(events: DataFrame) -> DataFrame:
     A key's deletion time is its earliest deletion event (the subject key of
     the event); a use is any event whose actor is that key at a later time.
     One row per key with uses after deletion: first and last such use and how
-    many. Uses are aggregated with a partial step, so a busy key costs no more
-    than a quiet one; the deletions side has one row per deleted key.
+    many. The deletions have one row per key, so the join adds no rows, and
+    adaptive execution splits the uses of a busy key; they are counted before
+    they are shuffled again.
     """
     deleted = events.filter(
         typed(KEY_DELETED_ACTIVITY, KEY_DELETED_AUDIT) & F.col("subject_api_key_id").isNotNull()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.constants import FLUSH_SIZE
-from ..functions.times import floor_bin
+from ..functions.times import floor_bin, ts_lit
 from ..operators.positions import ordered_positions
 
 HOUR_PARTS = ("year", "month", "day", "hour")
@@ -72,11 +72,21 @@ _PATH_PARTS = (
 )
 
 
-def landing_files(spark: SparkSession, root: str, vendor: str | None = None) -> DataFrame:
-    """Every line of the landing objects with its file path and folder hour."""
+def landing_files(spark: SparkSession, root: str, vendor: str | None = None, since=None, until=None) -> DataFrame:
+    """Every line of the landing objects with its file path and folder hour.
+
+    ``since`` and ``until`` keep the folders of ingest hours from the one of ``since`` up to, but not
+    including, ``until``. They are conditions on the path, so other objects are never opened.
+    """
     path = root if vendor is None else f"{root}/*/vendor={vendor}"
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
     file_path = F.col("_metadata.file_path")
+    hour = F.make_timestamp(*[F.regexp_extract(file_path, _PATH_PARTS, i + 1).cast("int") for i in range(4)],
+                            F.lit(0), F.lit(0))
+    if since is not None:
+        lines = lines.filter(hour >= F.date_trunc("hour", ts_lit(since)))
+    if until is not None:
+        lines = lines.filter(hour < ts_lit(until))
     return lines.select(
         F.col("value").alias("line"), file_path.alias("file_path"),
         *[F.regexp_extract(file_path, _PATH_PARTS, i + 1).cast("int").alias(name)
@@ -95,13 +105,13 @@ def landing_summary(spark: SparkSession, root: str, vendor_col_from_path: bool =
 
 
 def read_landing(spark: SparkSession, root: str, vendor: str,
-                 fields=("id", "created_at", "type", "organization_id")) -> DataFrame:
-    """Lake columns from one feed's landing objects.
+                 fields=("id", "created_at", "type", "organization_id"), since=None, until=None) -> DataFrame:
+    """Lake columns from one feed's landing objects, of all ingest hours or those in ``[since, until)``.
 
     Blank and malformed lines are skipped. Keys match regardless of case; of two
     keys that differ only in case, the first in the line counts.
     """
-    files = landing_files(spark, root, vendor)
+    files = landing_files(spark, root, vendor, since, until)
     parsed = files.filter(F.trim("line") != "").select(
         F.map_entries(F.from_json("line", "map<string,string>")).alias("m"), *HOUR_PARTS,
     ).filter(F.col("m").isNotNull())

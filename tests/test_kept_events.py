@@ -75,3 +75,13 @@ def test_users_with_few_hours_are_scored_too(spark):
     rows += [("new@x.example", "openai", START + dt.timedelta(minutes=m)) for m in range(50)]
     got = user_activity_anomalies(spark.createDataFrame(rows, "user_email string, vendor string, event_time timestamp"))
     assert [r.user_email for r in got.collect()] == ["new@x.example"]
+
+
+def test_reading_an_hour_opens_no_other_objects(spark, tmp_path):
+    rows = [("openai", str(hour), None, dt.datetime(2026, 3, 1, hour), None, f'{{"id": "{hour}"}}') for hour in range(4)]
+    events = spark.createDataFrame(rows, EVENT)
+    write_landing(events, str(tmp_path))
+    for old in tmp_path.glob("**/hour=0/*.gz"):
+        old.write_bytes(b"broken on purpose")
+    got = read_landing(spark, str(tmp_path), "openai", ("id",), since="2026-03-01T01:30:00Z", until="2026-03-01T03:00:00Z")
+    assert sorted(r.id for r in got.collect()) == ["1", "2"]

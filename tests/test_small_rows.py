@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from auditspark.functions.constants import CHATS
 from auditspark.operators.normalize import activity_events
 from auditspark.plans import correlation, detections, health, library
 from auditspark.sources.chats import updated_chats
@@ -95,3 +96,28 @@ def test_addresses_without_a_range_stay_unlocated(spark):
                                    "range_start long, range_end long, country_code string, region string, city string, network string")
     got = {r.source_ip: r.country_code for r in correlation.enrich_geo(rows, ranges).collect()}
     assert got == {"10.0.0.7": "NO", "10.1.0.7": None, "2001:db8::1": None, "junk": None}
+
+
+def test_login_silence_in_business_hours(spark):
+    logins = events(spark, [("openai", "login.succeeded", at(6, 9, 30), "a@x", None, None)])  # a Friday
+    silent = detections.login_silence(logins, "2026-03-06T00:00:00Z", "2026-03-09T00:00:00Z", business_hours=(8, 11))
+    assert values(silent) == [(at(6, 8),), (at(6, 10),)]
+    east = detections.login_silence(logins, "2026-03-06T00:00:00Z", "2026-03-07T00:00:00Z", business_hours=(8, 10),
+                                    time_zone="Asia/Tokyo")
+    assert values(east) == [(at(6, 0),)]  # 9 o'clock there; 8 o'clock lies before the first bin
+
+
+def test_sliding_bins_find_a_burst_across_a_boundary(spark):
+    rows = [("openai", "login.failed", at(10, 12, minute), "a@x", None, None) for minute in (3, 4, 4, 5, 5, 6)]
+    assert values(detections.failed_login_bursts(events(spark, rows), AS_OF)) == []
+    sliding = detections.failed_login_bursts(events(spark, rows), AS_OF, slide_seconds=60)
+    assert values(sliding) == [(at(10, 12, 2), "a@x", 6), (at(10, 12, 3), "a@x", 6)]
+
+
+def test_chat_transcript_by_email(spark):
+    rows = spark.createDataFrame(
+        [("m1", at(1), "Ann@x", "hi"), ("m2", at(2), "ann@X", "again"), ("m3", at(3), "bob@x", "no"), ("m4", at(4), None, "no")],
+        "id string, event_time timestamp, user_email string, content_text string",
+    ).withColumns({"vendor": F.lit(CHATS), "chat_id": F.lit("c"), "role": F.lit("user")})
+    got = detections.chat_transcript(rows, "ann@x").collect()
+    assert [(r.id, r.content) for r in got] == [("m2", "again"), ("m1", "hi")]
