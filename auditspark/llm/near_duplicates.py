@@ -4,7 +4,8 @@
 2. MinHash values of a set are grouped in bands; nodes that share a band are candidates. Band and
    row counts follow from the wanted recall at the threshold.
 3. Candidates that hang together form a family. The full shingle sets of a family meet in one task,
-   or block by block if the family is large, and every pair in it is verified.
+   or block by block if the family is large, and every pair in it is verified. Weak likeness can chain
+   very many texts into one family; then only texts that share a band meet, if that moves less.
 4. Verified links give each document its number of links and its class, a connected component.
 
 Pairs are counted where they are verified and never written out, so the output has one row per
@@ -150,15 +151,28 @@ def linked(left: list[np.ndarray], right: list[np.ndarray], threshold: float) ->
     return both >= threshold * either - 1e-6
 
 
+def shared_before(left: np.ndarray, right: np.ndarray, band: int) -> np.ndarray:
+    """Which rows of ``left`` and ``right`` agree in a column before ``band``, as a boolean matrix."""
+    shared = np.zeros((len(left), len(right)), bool)
+    for column in range(band):
+        shared |= left[:, column, None] == right[None, :, column]
+    return shared
+
+
 def _verify(threshold: float):
     """Links within a task: per node the documents it is linked to, and a node of its local component."""
 
     def family_links(rows: pd.DataFrame) -> pd.DataFrame:
         here, there = (rows[rows["block"] == rows[side]] for side in ("first", "second"))
         one = rows["first"].iloc[0] == rows["second"].iloc[0]
+        if here.empty or there.empty:  # a group of few long texts can leave a block without any
+            return pd.DataFrame({"node": [], "links": [], "label": []})
         match = linked(list(here["grams"]), list(there["grams"]), threshold)
         if one:
             np.fill_diagonal(match, False)
+        counted, band = match, rows["band"].iloc[0]
+        if band > 0:  # a pair that shares several bands counts in the first of them
+            counted = match & ~shared_before(np.stack(here["bands"]), np.stack(there["bands"]), band)
         a, b = here["node"].to_numpy(), there["node"].to_numpy()
         label_a, label_b = a.copy(), b.copy()
         while True:  # the lowest node spreads along the links
@@ -168,33 +182,55 @@ def _verify(threshold: float):
             if (new_a == label_a).all() and (new_b == label_b).all():
                 break
             label_a, label_b = new_a, new_b
-        out = [pd.DataFrame({"node": a, "links": match @ there["copies"].to_numpy(), "label": label_a})]
+        out = [pd.DataFrame({"node": a, "links": counted @ there["copies"].to_numpy(), "label": label_a})]
         if not one:
-            out.append(pd.DataFrame({"node": b, "links": match.T @ here["copies"].to_numpy(), "label": label_b}))
+            out.append(pd.DataFrame({"node": b, "links": counted.T @ here["copies"].to_numpy(), "label": label_b}))
         return pd.concat(out)
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["family", "node"])
-        found = [family_links(family) for _, family in rows.groupby("family", sort=False) if len(family) > 1]
+        rows = rows.drop_duplicates(["group", "node"])
+        found = [family_links(group) for _, group in rows.groupby("group", sort=False) if len(group) > 1]
         found = pd.concat(found) if found else pd.DataFrame({"node": [], "links": [], "label": []})
         return found[found["links"] > 0]
 
     return verify
 
 
+def verification_groups(members: DataFrame) -> DataFrame:
+    """Put nodes into the groups whose pairs are verified; adds ``group``, ``band`` and ``blocks``.
+
+    ``members`` has ``family, node, shingles, bands``. A group is a family (band -1) or the nodes of a
+    family that share a band. One larger than a task is cut into ``blocks``, and a node then moves once
+    per block. Of the two ways, each family takes the one that moves fewer shingles. Both verify all
+    candidates; only which further pairs of a family are looked at differs.
+    """
+    blocks = F.greatest(F.ceil(F.sum("shingles") / TASK_SHINGLES), F.ceil(F.count("*") / TASK_NODES)).cast("int")
+    families = saved(members.groupBy("family").agg(blocks.alias("blocks"), F.sum("shingles").alias("size")), "family-sizes")
+    banded = members.join(families.where("blocks > 1").select("family"), "family").select(
+        "*", F.posexplode("bands").alias("band", "value"))
+    buckets = saved(
+        banded.groupBy("family", "band", "value")
+        .agg(blocks.alias("blocks"), F.sum("shingles").alias("size"), F.count("*").alias("n")).where("n > 1"), "family-bands")
+    moved = buckets.groupBy("family").agg(F.sum(F.col("size") * F.col("blocks")).alias("moved"))
+    by_band = saved(families.join(moved, "family").where("moved < size * blocks").select("family"), "families-by-band")
+    whole = members.join(families.join(by_band, "family", "left_anti").drop("size"), "family").withColumns(
+        {"group": F.xxhash64("family"), "band": F.lit(-1), "bands": F.lit(None).cast("array<long>")})
+    parts = banded.join(buckets.join(by_band, "family").drop("size", "n"), ["family", "band", "value"]).withColumn(
+        "group", F.xxhash64("family", "band", "value"))
+    return whole.unionByName(parts.drop("value"))
+
+
 def verified_links(docs: DataFrame, nodes: DataFrame, families: DataFrame, threshold: float, words: int) -> DataFrame:
     """``node, links, label`` of every node that has a link, one row per task that found some.
 
-    ``nodes`` has ``node, doc_id, set_key, shingles, copies``; ``families`` has ``node, label``. A
-    family larger than one task is cut into blocks by node, and every pair of blocks gets a task.
-    Small families share tasks.
+    ``nodes`` has ``node, doc_id, set_key, shingles, bands, copies``; ``families`` has ``node, label``.
+    Every pair of blocks of a large group gets a task. Small groups share tasks.
     """
     labels = families.union(families.select("label", "label").distinct())
     members = saved(labels.withColumnRenamed("label", "family").join(nodes, "node"), "family-members")
-    sizes = members.groupBy("family").agg(F.greatest(
-        F.ceil(F.sum("shingles") / TASK_SHINGLES), F.ceil(F.count("*") / TASK_NODES)).cast("int").alias("blocks"))
-    tasks = 1 + (members.agg(F.sum("shingles")).first()[0] or 0) // TASK_SHINGLES
-    members = members.join(sizes, "family").select("*", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
+    grouped = saved(verification_groups(members).drop("doc_id"), "verification-groups")
+    tasks = 1 + (grouped.agg(F.sum("shingles")).first()[0] or 0) // TASK_SHINGLES
+    grouped = grouped.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -208,12 +244,12 @@ def verified_links(docs: DataFrame, nodes: DataFrame, families: DataFrame, thres
         sets, "set_key binary, grams array<long>")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (
-        grams.join(members, "set_key")
+        grams.join(grouped, "set_key")
         .select("*", other.alias("other"))
         .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
-        .withColumn("task", F.when(F.col("blocks") > 1, -1 - F.abs(F.xxhash64("family") % (2**40)))
-                    .otherwise(F.pmod(F.xxhash64("family"), F.lit(tasks))))
-        .select("task", "first", "second", "family", "node", "copies", "block", "grams")
+        .withColumn("task", F.when(F.col("blocks") > 1, -1 - F.abs(F.col("group") % (2**40)))
+                    .otherwise(F.pmod("group", F.lit(tasks))))
+        .select("task", "first", "second", "group", "band", "bands", "node", "copies", "block", "grams")
         .groupBy("task", "first", "second").applyInPandas(
             lambda rows: _signed(_verify(threshold), rows), "node long, links long, label long")
     )
@@ -245,7 +281,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
         "node", F.xxhash64("band", "value").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("lowest"), F.max("node").alias("highest")).where("lowest < highest")
     families = components(banded.join(shared, "bucket").select(F.col("node").alias("a"), F.col("lowest").alias("b")))
-    found = saved(verified_links(docs, nodes.drop("bands"), families, threshold, words), "verified-links")
+    found = saved(verified_links(docs, nodes, families, threshold, words), "verified-links")
     labels = components(found.select(F.col("node").alias("a"), F.col("label").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classed = saved(

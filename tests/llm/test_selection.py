@@ -101,9 +101,12 @@ def shingle_set(text):
     return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} if width else set()
 
 
-@pytest.mark.parametrize("task_nodes", [2000, 7])
-def test_near_duplicates_match_all_pairs(spark, monkeypatch, task_nodes):
-    monkeypatch.setattr(near_duplicates, "TASK_NODES", task_nodes)  # the second run cuts families into blocks
+@pytest.mark.parametrize("task_nodes, chain", [(2000, 0), (7, 0), (3, 150)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, task_nodes, chain):
+    """The second run cuts families into blocks; in the third, a long chain of texts meets by band."""
+    groups, split = [], near_duplicates.verification_groups
+    monkeypatch.setattr(near_duplicates, "verification_groups", lambda members: groups.append(split(members)) or groups[-1])
+    monkeypatch.setattr(near_duplicates, "TASK_NODES", task_nodes)
     chance = random.Random(5)
     texts = ["", None, "one two", "one two", "a b c d e"]
     for _ in range(6):
@@ -112,6 +115,8 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, task_nodes):
             if chance.random() < 0.7:
                 words[chance.randrange(120)] = "new"
             texts.append(" ".join(words))
+    walk = [str(chance.randrange(10**6)) for _ in range(6 * chain + 120)]
+    texts += [" ".join(walk[6 * i:6 * i + 120]) for i in range(chain)]
     sets = [shingle_set(t or "") for t in texts]
     links, root = Counter(), list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
@@ -122,6 +127,7 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, task_nodes):
             root = [low if r == high else r for r in root]
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(documents(spark, list(enumerate(texts)))).collect()}
     assert sum(links.values()) > 50
+    assert bool(groups[0].where("band >= 0").count()) == bool(chain) and groups[0].where("band < 0").count() > 0
     assert {i: (r.n_links, r.class_id, r.kept) for i, r in got.items()} == {i: (links[i], root[i], root[i] == i) for i in got}
 
 
