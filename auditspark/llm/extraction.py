@@ -6,7 +6,9 @@ each path the text length and the punctuation per block are summed, smoothed wit
 siblings, fused into one score and compared with the page's best path.
 
 Elements that say what they are (navigation, footers, adverts, forms, comments and the like) are no
-content whatever their score, and inside an article or main element everything else is.
+content whatever their score. An article or main element adds half of its best path's score to all
+paths in it: one that holds the story stays whole, with its lists and links, while a teaser marked as
+an article gains little and cannot hide a story that stands elsewhere.
 """
 
 from __future__ import annotations
@@ -45,7 +47,9 @@ MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcr
 ENDED_BY = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 NESTING = frozenset("ul ol dl table div article section main body".split())
-LEAST_SHARE = 0.2
+#: An article or main element in a path.
+ARTICLE = re.compile(r"/(?:article|main)(?=/|$)")
+LEAST_SHARE, ARTICLE_SHARE = 0.2, 0.5
 
 
 def _marked(tag: str, attributes: str, inside: bool) -> bool:
@@ -116,8 +120,6 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str, int]]:
 def main_text(page: str) -> str:
     """The article of a page, one line per block; empty if it has none."""
     found = list(blocks(page))
-    if any(inside for _, inside, _, _ in found):
-        return "\n".join(text for _, inside, text, _ in found if inside)
     totals: dict[str, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
     for path, _, text, links in found:
         total = totals[path]
@@ -126,11 +128,17 @@ def main_text(page: str) -> str:
         total[2] += 1
     score = {path: (length / n) * (1 + marks / n) for path, (length, marks, n) in totals.items()}
     parent: dict[str, float] = defaultdict(float)
+    article: dict[str, float] = defaultdict(float)
+    around = {path: [path[:m.end()] for m in ARTICLE.finditer(path)] for path in score}
     for path, value in score.items():
         parent[path.rpartition("/")[0]] = max(parent[path.rpartition("/")[0]], value)
+        for outer in around[path]:
+            article[outer] = max(article[outer], value)
+    fused = {path: (value + parent[path.rpartition("/")[0]]) / 2 + ARTICLE_SHARE * (article[around[path][-1]] if around[path] else 0)
+             for path, value in score.items()}
     least = LEAST_SHARE * max(score.values(), default=0.0)
-    return "\n".join(text for path, _, text, links in found
-                     if 2 * links <= len(text) and (score[path] + parent[path.rpartition("/")[0]]) / 2 >= max(least, 1e-9))
+    return "\n".join(text for path, inside, text, links in found
+                     if fused[path] >= least and (inside or 2 * links <= len(text) and fused[path] > 0))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
