@@ -270,8 +270,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, rec
     links and stay. A null id sorts first. An empty table gives an empty result.
     """
     bands, rows = band_plan(threshold, recall)
-    signed = saved(signatures(docs, bands, rows, words), "signatures")
-    signed = signed.withColumn("row", F.monotonically_increasing_id())
+    # Stored with their rows, the numbers stay the same however later reads split the files.
+    signed = saved(signatures(docs, bands, rows, words).withColumn("row", F.monotonically_increasing_id()), "signatures")
     nodes = saved(
         signed.where("shingles > 0").groupBy("set_key", "shingles", "bands")
         .agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("copies"))

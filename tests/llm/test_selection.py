@@ -131,6 +131,23 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, task_nodes, chain):
     assert {i: (r.n_links, r.class_id, r.kept) for i, r in got.items()} == {i: (links[i], root[i], root[i] == i) for i in got}
 
 
+def test_near_duplicates_keep_one_however_files_are_split(spark):
+    """Files are read one by one at first, and together when the result is."""
+    docs = documents(spark, [(i, f"text number {i // 4} of the table") for i in range(80)]).repartition(8)
+    name = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, str(1 << 30))
+        result = near_duplicates.near_duplicates(docs)
+        spark.conf.set(name, "0")
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        kept = [r.doc_id for r in result.collect() if r.kept]
+    finally:
+        spark.conf.set(name, before)
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted(kept) == list(range(0, 80, 4))
+
+
 def test_band_plan_reaches_its_recall():
     bands, rows = near_duplicates.band_plan(0.8, 0.999, 256)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= 256
