@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -72,34 +73,63 @@ def align(a: Sequence[str], b: Sequence[str]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+@lru_cache(maxsize=8)
+def _split(notices: tuple[tuple[str, str], ...]) -> list[tuple[str, list[str], Counter[str]]]:
+    """Each notice's license, words, and how often it has each of them, longest first."""
+    split = [(license, [w.lower() for w in WORDS.findall(notice)]) for license, notice in notices]
+    return [(license, words, Counter(sorted(words, key=len, reverse=True))) for license, words in split]
+
+
+def _held(times: Counter[str], spare: float, places: Mapping[str, Sequence[int]]) -> Iterator[str]:
+    """Words of which every quote has at least one: the rarest, until they are more than it may lack."""
+    for word in sorted(times, key=lambda w: len(places.get(w, ()))):
+        yield word
+        spare -= times[word]
+        if spare < 0:
+            return
+
+
 def find_notices(text: str, notices: Mapping[str, str] = NOTICES, least: float = 0.8) -> list[tuple[str, int, int, float]]:
     """Quoted notices as license, start, end (code points) and covered share.
 
-    A notice may be quoted several times, which would leave no word unique. So it is aligned with the
-    surroundings of each occurrence of its rarest word, as wide as the notice and half as much again.
+    A notice may be quoted several times, which would leave no word unique, and any of its words may be
+    missing. So it is aligned with the surroundings of some of its words, half as wide again as the
+    notice on either side: as many words as a quote may lack and one more, the text's rarest first.
     """
+    lower, here, wanted = text.lower(), {}, []
+    for license, notice, times in _split(tuple(notices.items())):
+        spare = (1 - least) * len(notice) + 1e-9
+        for word, n in times.items():
+            if word not in here:
+                here[word] = word in lower
+            spare -= 0 if here[word] else n
+            if spare < 0:
+                break
+        else:
+            wanted.append((license, notice, times))
+    if not wanted:
+        return []
     spots = [(m.start(), m.end()) for m in WORDS.finditer(text)]
     words = [text[a:b].lower() for a, b in spots]
     places: dict[str, list[int]] = {}
-    wanted = {license: [w.lower() for w in WORDS.findall(notice)] for license, notice in notices.items()}
-    known = {w for notice in wanted.values() for w in notice}
     for i, word in enumerate(words):
-        if word in known:
+        if word in here:
             places.setdefault(word, []).append(i)
     found = []
-    for license, notice in wanted.items():
-        need = least * len(notice)
-        if sum(min(len(places.get(w, ())), n) for w, n in Counter(notice).items()) < need:
-            continue
-        rarest = min((w for w in notice if w in places), key=lambda w: (len(places[w]), notice.index(w)))
-        reach, done = len(notice) * 3 // 2, -1
-        for at in places[rarest]:
+    for license, notice, times in wanted:
+        need, slack, done = least * len(notice) - 1e-9, len(notice) // 2, -1
+        own = sorted(i for word in times for i in places.get(word, ()))
+        held = _held(times, len(notice) - need, places)
+        for at, word in sorted((i, word) for word in held for i in places.get(word, ())):
             if at <= done:
                 continue
-            own = notice.index(rarest)
-            start = max(done + 1, at - own - reach // 3)
-            pairs = align(words[start:at - own + reach], notice)
-            if len(pairs) >= need:
+            start = max(done + 1, at - slack - max(i for i, w in enumerate(notice) if w == word))
+            end = at - notice.index(word) + len(notice) + slack
+            if bisect_left(own, end) - bisect_left(own, start) < need:
+                continue
+            pairs = align(words[start:end], notice)
+            if len(pairs) >= need:  # the quote may go on beyond the surroundings of this word
+                pairs = max(pairs, align(words[start:start + pairs[-1][0] + 1 + slack], notice), key=len)
                 done = start + pairs[-1][0]
                 found.append((license, spots[start + pairs[0][0]][0], spots[done][1], len(pairs) / len(notice)))
     found.sort(key=lambda x: (x[1], -x[3], -x[2]))
@@ -123,11 +153,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least:
             yield batch.assign(notices=[[
                 {"license": a, "start": b, "end": c, "coverage": d} for a, b, c, d in quoted] for quoted in found])
 
-    hint = F.col("text").rlike(r"(?i)licen[cs]e|permi(?:t|ssion)")  # every notice has one of these words
     ids = docs.schema["doc_id"].dataType.simpleString()
     return (
         docs.select("doc_id", text_of("text").alias("text"))
-        .select("doc_id", F.when(hint, F.col("text")).alias("text"))
         .mapInPandas(scan, f"doc_id {ids}, notices array<struct<license:string,start:int,end:int,coverage:double>>")
         .select("doc_id", F.sort_array(F.array_distinct("notices.license")).alias("licenses"),
                 F.array_max("notices.coverage").alias("coverage"), "notices")
