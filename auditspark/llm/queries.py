@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditspark.llm import (
-    exact_dedup, extraction, language, licenses, mixing, near_duplicates, packing, personal_data, quality, secrets,
+    exact_dedup, extraction, language, licenses, line_dedup, mixing, near_duplicates, packing, personal_data, quality, secrets,
 )
 
 
@@ -62,3 +63,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License notices quoted in every document."""
     return licenses.scan_licenses(_documents(spark, root))
+
+
+def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's lines before and after those that other documents hold are dropped."""
+    kept = line_dedup.drop_repeated_lines(_documents(spark, root))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
