@@ -13,8 +13,12 @@ from ..functions.constants import (
     SOC_TOPICS,
 )
 from ..operators.standard import chat_standard
+from ..plans import alerts
 from ..plans import detections as d
+from ..plans.correlation import new_ips_per_key
 from ..plans.library import of_types, trailing, typed
+from ..session import run_folder
+from ..sinks.tables import read_partitioned, write_partitioned
 from .common import AS_OF, Feeds
 
 POLLER_KEY = "apikey_01HVR3K8Z2QF7N4MWD9XBTC5PA"
@@ -142,3 +146,22 @@ def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def key_used_after_deletion(spark: SparkSession, root: str) -> DataFrame:
     return d.key_used_after_deletion(Feeds(spark, root).events())
+
+
+def build_alert_queue(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts of March 2026 from every rule, stored by rule."""
+    start, end = "2026-03-01T00:00:00Z", AS_OF
+    f = Feeds(spark, root)
+    chats = chat_standard(f.chats(raw=False))
+    logins = f.events(activity=False, where=of_types("login.succeeded"))
+    queue = alerts.alert_queue({
+        "login_burst": (alerts.merged_bursts(f.events(where=of_types(*LOGIN_BURST)), start, end), "user_email", "started_at", "failures"),
+        "login_silence": (d.login_silence(logins, start, end, business_hours=(8, 18)), None, "bin_start", 0),
+        "chat_spike": (d.chat_volume_spikes(chats), "user_id", "hour", "messages"),
+        "new_ip": (new_ips_per_key(f.events(audit=False, where=of_types(COMPLIANCE_ACCESS)), AS_OF), "api_key_id", "first_seen", "events"),
+        "card_number": (d.dlp_card_numbers(chats), "user_email", "event_time", 1),
+        "secret": (d.dlp_secrets(f.table("otel_records")), "user_email", "event_time", 1),
+    })
+    path = f"{run_folder(spark, 'alert_queue')}/alerts"
+    write_partitioned(queue, path, ["rule"])
+    return read_partitioned(spark, path).select("rule", "subject", "alert_time", "hits")

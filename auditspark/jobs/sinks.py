@@ -3,6 +3,7 @@ packing, materialized tables, retention and quarantine counts."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import utc_day
 from ..session import run_folder
-from ..sinks import landing, packing, retention
+from ..sinks import lake, landing, packing, retention
 from ..sinks.tables import read_partitioned, write_partitioned
 from ..sources import chats as chat_src
 from ..sources import logs as log_src
@@ -32,6 +33,20 @@ def land_events_hourly(spark: SparkSession, root: str) -> DataFrame:
     return landing.landing_summary(spark, f"{out}/landing")
 
 
+def load_landing_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Land activity and audit events, load every ingest day into the lake table, then one day again."""
+    out = run_folder(spark, "load_landing")
+    events = _landed_feeds(Feeds(spark, root))
+    landing.write_landing(events, f"{out}/landing")
+    table = lake.lake_table(f"{out}/lake")
+    raw = Feeds(spark, root)
+    fetched = raw.table("activity_records").select("fetched_at").union(raw.table("audit_records").select("fetched_at"))
+    days = [row.day for row in fetched.select(utc_day("fetched_at").alias("day")).distinct().orderBy("day").collect()]
+    for day in [*days, dt.date(2026, 3, 16)]:
+        lake.load_day(spark, f"{out}/landing/audit", table, day)
+    return table.read(spark).select("vendor", "id", "ingest_hour", "event_time", "event_type")
+
+
 def number_flush_batches(spark: SparkSession, root: str) -> DataFrame:
     events = _landed_feeds(Feeds(spark, root))
     return landing.flush_batches(events).select("vendor", "id", "ingest_hour", "batch_no")

@@ -96,3 +96,23 @@ def neighbours(df: DataFrame, group: Sequence[str], order_col: str, partitions:
     joined = local.join(edges, on=["_pid", *group], how="inner")
     return joined.withColumn(prev, F.coalesce(F.col(prev), F.col("_before"))).withColumn(
         next_, F.coalesce(F.col(next_), F.col("_after"))).drop("_pid", "_before", "_after")
+
+
+def known_before(df: DataFrame, group: Sequence[str], order: Sequence[str], values: dict[str, str],
+                 partitions: int | None = None) -> DataFrame:
+    """Adds, for each ``new name: column`` of ``values``, the column's latest non-null value among the
+    earlier rows of the group (``order`` unique within a group).
+
+    Each range partition looks back within its own slice of a group; what earlier slices knew last is
+    carried in by one row per slice.
+    """
+    group, order = list(group), list(order)
+    ranged = _ranged(df, group, order, partitions)
+    earlier = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumns({name: F.last(column, ignorenulls=True).over(earlier) for name, column in values.items()})
+    slices = ranged.groupBy("_pid", *group).agg(*[
+        F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order))).alias(f"_{name}") for name, column in values.items()])
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select("_pid", *group, *[F.last(f"_{name}", ignorenulls=True).over(before).alias(f"_{name}") for name in values])
+    joined = local.join(carried, on=["_pid", *group])
+    return joined.withColumns({name: F.coalesce(name, f"_{name}") for name in values}).drop("_pid", *[f"_{name}" for name in values])

@@ -63,7 +63,8 @@ def activity_standard(events: DataFrame) -> DataFrame:
     )
 
 
-def _audit_subject_key(events: DataFrame):
+def audit_subject_key(events: DataFrame):
+    """The key that an audit event is about: the id in the detail named like its type."""
     detail_ids = []
     for name, dtype in events.dtypes:
         if name in ("actor", "project") or not dtype.startswith("struct<"):
@@ -87,7 +88,7 @@ def audit_standard(events: DataFrame) -> DataFrame:
             "user_email"),
         session.getField("ip_address").alias("source_ip"),
         key.getField("id").alias("actor_api_key_id"),
-        _audit_subject_key(events).alias("subject_api_key_id"),
+        audit_subject_key(events).alias("subject_api_key_id"),
         _null().alias("organization_id"),
         F.col("project.id").alias("project_id"),
         _null().alias("role"), _null().alias("content_text"),

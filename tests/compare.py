@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = (
-    "activity_records", "audit_records", "chat_listing", "chat_details", "log_files", "log_lines",
+    "activity_records", "audit_records", "audit_archive", "chat_listing", "chat_details", "log_files", "log_lines",
     "otel_records", "otlp_exports", "message_log", "feed_runs", "queue_depths", "ip_ranges",
 )
 

@@ -3,7 +3,7 @@
 import importlib
 
 MODULES = ("library", "feeds", "detections", "health", "messages", "telemetry", "delivery", "correlation",
-           "sinks", "ingest")
+           "sinks", "ingest", "investigation")
 
 
 def job(name):
