@@ -8,7 +8,9 @@ siblings, fused into one score and compared with the page's best path.
 Elements that say what they are (navigation, footers, adverts, forms, comments and the like) are no
 content whatever their score. An article or main element adds half of its best path's score to all
 paths in it: one that holds the story stays whole, with its lists and links, while a teaser marked as
-an article gains little and cannot hide a story that stands elsewhere.
+an article gains little and cannot hide a story that stands elsewhere. Whatever its name, the element
+that holds nearly all chosen text is the story's, and its short blocks, such as list items and table
+cells, are kept with it.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ TOKEN = re.compile(
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[/!?a-z][^>]*(?:>|\Z)", re.I | re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-LAYOUT = re.compile(r"(?:has|no|with|without)[-_]")
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 SPACE = re.compile(r"\s+")
 
 #: Elements within a line of text; all others start a block.
@@ -43,49 +45,70 @@ ASIDE = frozenset("aside button dialog footer form head header menu nav".split()
 MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
                   "contentinfo cookie cookies disqus footer form header menu nav navbar navigation newsletter notice "
                   "popup promo related replies search share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Words that layout names add to these.
+FILLERS = frozenset("area article bar block bottom box button buttons c col column container content entry fixed global group "
+                    "icons inner item items js l left link links list local main outer page panel post posts primary right "
+                    "row secondary section site slot sticky top unit wrap wrapper x".split())
+#: Elements whose ids are link targets.
+ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 p section li dt dd tr td th figure blockquote".split())
 #: Elements whose end tag may be missing: the next of the same group ends them.
 ENDED_BY = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+OUTER = frozenset(["", "html", "body"])
 NESTING = frozenset("ul ol dl table div article section main body".split())
 #: An article or main element in a path.
 ARTICLE = re.compile(r"/(?:article|main)(?=/|$)")
 LEAST_SHARE, ARTICLE_SHARE = 0.2, 0.5
+#: Share of the chosen text that the story's element holds at least.
+STORY_SHARE = 0.8
 
 
 def _marked(tag: str, attributes: str, inside: bool) -> bool:
     """Whether an element holds something else than the article.
 
-    An article may have its own header, and articles inside it may be its readers' comments. Classes
-    that tell what a layout has or lacks ("has-sidebar", "no-comments") do not name the element.
+    A name marks an element if it consists of layout words alone: "site-footer" does, "social-science"
+    and "has-sidebar" don't. Ids of headings, sections and paragraphs are link targets made from their
+    text and say nothing. An article may have its own header, and articles inside it may be its readers'
+    comments.
     """
     if tag in ASIDE and not (tag == "header" and inside):
         return True
     if tag in ("html", "body", "main") or tag == "article" and not inside or not attributes:
         return False
-    names = " ".join("".join(filter(None, found.groups())) for found in NAMES.finditer(attributes)).lower().split()
-    return any(not MARKS.isdisjoint(re.split(r"[^a-z]+", name)) for name in names if not LAYOUT.match(name))
-
-
-def blocks(page: str) -> Iterator[tuple[str, bool, str, int]]:
-    """The text blocks of a page in order: path, whether it lies in an article, text, length of links."""
-    path: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, left out, in an article
+    marks = MARKS - {"header"} if inside else MARKS
+    for found in NAMES.finditer(attributes):
+        if found[1].lower() == "id" and tag in ANCHORED:
+            continue
+        for name in CAMEL.sub("-", found[2] or found[3] or found[4] or "").lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            if words & marks and words <= marks | FILLERS:
+                return True
+    return False
+
+
+def blocks(page: str) -> Iterator[tuple[str, bool, str, int, tuple[int, ...]]]:
+    """The text blocks of a page in order: path, whether it lies in an article, text, length of links,
+    and the numbers of the elements around it, without the page's body."""
+    path: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, left out, in an article, number
+    elements: tuple[int, ...] = ()
     parts: list[str] = []
     at = links = 0
     where = path[0]
     name = ""
 
-    def block() -> Iterator[tuple[str, bool, str, int]]:
+    def block() -> Iterator[tuple[str, bool, str, int, tuple[int, ...]]]:
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
-            yield name, where[2], text, links
+            yield name, where[2], text, links, elements
 
     for token in [*TOKEN.finditer(page), None]:
         text = page[at:token.start() if token else len(page)]
         if text and not path[-1][1]:
             if not parts:
-                where, name = path[-1], "/".join(tag for tag, _, _ in path if tag not in INLINE)
+                where, name = path[-1], "/".join(tag for tag, *_ in path if tag not in INLINE)
+                elements = tuple(number for tag, _, _, number in path if tag not in OUTER)
             parts.append(text)
-            links += len(text) if any(tag == "a" for tag, _, _ in path) else 0
+            links += len(text) if any(tag == "a" for tag, *_ in path) else 0
         if token is None:
             break
         at = token.end()
@@ -112,16 +135,26 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str, int]]:
                     break
                 if path[depth][0] in NESTING:
                     break
-            _, out, inside = path[-1]
-            path.append((tag, out or _marked(tag, token[4] or "", inside), inside or tag in ("article", "main")))
+            _, out, inside, _ = path[-1]
+            path.append((tag, out or _marked(tag, token[4] or "", inside), inside or tag in ("article", "main"), token.end()))
     yield from block()
 
 
+def _story(found: list[tuple], chosen: list[bool]) -> int:
+    """The innermost element that holds nearly all chosen text; 0 if that is the whole page."""
+    held: dict[int, int] = defaultdict(int)
+    for (_, _, text, _, around), use in zip(found, chosen):
+        for element in around[:-1] if use else ():  # the last one is the block's own
+            held[element] += len(text)
+    most = STORY_SHARE * max(held.values(), default=0)
+    return max((element for element, length in held.items() if length >= most), default=0)
+
+
 def main_text(page: str) -> str:
     """The article of a page, one line per block; empty if it has none."""
     found = list(blocks(page))
     totals: dict[str, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    for path, _, text, links in found:
+    for path, _, text, links, _ in found:
         total = totals[path]
         total[0] += max(0, len(text) - 2 * links)
         total[1] += sum(map(text.count, ".,;:!?"))
@@ -137,8 +170,10 @@ def main_text(page: str) -> str:
     fused = {path: (value + parent[path.rpartition("/")[0]]) / 2 + ARTICLE_SHARE * (article[around[path][-1]] if around[path] else 0)
              for path, value in score.items()}
     least = LEAST_SHARE * max(score.values(), default=0.0)
-    return "\n".join(text for path, inside, text, links in found
-                     if fused[path] >= least and (inside or 2 * links <= len(text) and fused[path] > 0))
+    chosen = [fused[path] >= least and (inside or 2 * links <= len(text) and fused[path] > 0) for path, inside, text, links, _ in found]
+    story = _story(found, chosen)
+    return "\n".join(text for (_, inside, text, links, elements), use in zip(found, chosen)
+                     if use or story in elements and (inside or 2 * links <= len(text)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -154,6 +189,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = [main_text(page) for page in batch.pop("html")]
             yield batch.assign(text=texts, n_chars=[len(t) for t in texts])
 
-    ids = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", F.col("url").cast("string"), text_of("html").alias("html")).mapInPandas(
-        extract, f"page_id {ids}, url string, text string, n_chars long")
+    texts = pages.select(F.col("page_id").cast("string"), F.col("url").cast("string"), text_of("html").alias("html")).mapInPandas(
+        extract, "page_id string, url string, text string, n_chars long")
+    return texts.withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType))

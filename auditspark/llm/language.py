@@ -105,8 +105,10 @@ def text_scores(docs: DataFrame, model: np.ndarray) -> DataFrame:
                 scores.append(TEXT_WEIGHT * np.sum(parts, axis=0) if parts else None)
             yield batch.drop(columns="text").assign(scores=scores)
 
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return docs.mapInPandas(score, f"{fields}, scores array<double>")
+    rows = docs.select(*[F.col(name).cast("string") for name in docs.columns])  # pandas would round ids beside a null
+    fields = ", ".join(f"{name} string" for name in docs.columns if name != "text")
+    return rows.mapInPandas(score, f"{fields}, scores array<double>").withColumns(
+        {f.name: F.col(f.name).cast(f.dataType) for f in docs.schema if f.name != "text"})
 
 
 def _softmax(scores: Column) -> Column:

@@ -232,10 +232,9 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
             yield batch.assign(notices=[[
                 {"license": a, "start": b, "end": c, "coverage": d} for a, b, c, d in quoted] for quoted in found])
 
-    ids = docs.schema["doc_id"].dataType.simpleString()
     return (
-        docs.select("doc_id", text_of("text").alias("text"))
-        .mapInPandas(scan, f"doc_id {ids}, notices array<struct<license:string,start:int,end:int,coverage:double>>")
-        .select("doc_id", F.sort_array(F.array_distinct("notices.license")).alias("licenses"),
+        docs.select(F.col("doc_id").cast("string"), text_of("text").alias("text"))
+        .mapInPandas(scan, "doc_id string, notices array<struct<license:string,start:int,end:int,coverage:double>>")
+        .select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), F.sort_array(F.array_distinct("notices.license")).alias("licenses"),
                 F.array_max("notices.coverage").alias("coverage"), "notices")
     )

@@ -4,8 +4,9 @@
 2. MinHash values of a set are grouped in bands; nodes that share a band are candidates. Band and
    row counts follow from the wanted recall at the threshold.
 3. Candidates that hang together form a family. The full shingle sets of a family meet in one task,
-   or block by block if the family is large, and every pair in it is verified. Weak likeness can chain
-   very many texts into one family; then only texts that share a band meet, if that moves less.
+   or block by block if the family is large. Weak likeness can chain very many texts into one family;
+   then only texts that share a band meet, if that moves less. Either way a pair is a link if its texts
+   share a band and their full sets reach the threshold.
 4. Verified links give each document its number of links and its class, a connected component.
 
 Pairs are counted where they are verified and never written out, so the output has one row per
@@ -121,9 +122,9 @@ def signatures(docs: DataFrame, bands: int, rows: int, words: int = 5) -> DataFr
                 "set_key": [_set_key(s) for s in sets], "shingles": [len(s) for s in sets],
                 "bands": [signer.bands(s) if len(s) else [] for s in sets]})
 
-    ids = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text_digest("text").alias("text_sha256"), text_of("text").alias("text")).mapInPandas(
-        sign, f"doc_id {ids}, text_sha256 string, set_key binary, shingles long, bands array<long>")
+    signed = docs.select(F.col("doc_id").cast("string"), text_digest("text").alias("text_sha256"), text_of("text").alias("text")).mapInPandas(
+        sign, "doc_id string, text_sha256 string, set_key binary, shingles long, bands array<long>")
+    return signed.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def linked(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -151,10 +152,10 @@ def linked(left: list[np.ndarray], right: list[np.ndarray], threshold: float) ->
     return both >= threshold * either - 1e-6
 
 
-def shared_before(left: np.ndarray, right: np.ndarray, band: int) -> np.ndarray:
-    """Which rows of ``left`` and ``right`` agree in a column before ``band``, as a boolean matrix."""
+def shared_before(left: np.ndarray, right: np.ndarray, band: int | None) -> np.ndarray:
+    """Which rows of ``left`` and ``right`` agree in a column before ``band``, or in any, as a boolean matrix."""
     shared = np.zeros((len(left), len(right)), bool)
-    for column in range(band):
+    for column in range(left.shape[1] if band is None else band):
         shared |= left[:, column, None] == right[None, :, column]
     return shared
 
@@ -171,8 +172,12 @@ def _verify(threshold: float):
         if one:
             np.fill_diagonal(match, False)
         counted, band = match, rows["band"].iloc[0]
-        if band > 0:  # a pair that shares several bands counts in the first of them
-            counted = match & ~shared_before(np.stack(here["bands"]), np.stack(there["bands"]), band)
+        if band and match.any():
+            shared = shared_before(np.stack(here["bands"]), np.stack(there["bands"]), band if band > 0 else None)
+            if band > 0:  # a pair that shares several bands counts in the first of them
+                counted = match & ~shared
+            else:
+                counted = match = match & shared
         a, b = here["node"].to_numpy(), there["node"].to_numpy()
         label_a, label_b = a.copy(), b.copy()
         while True:  # the lowest node spreads along the links
@@ -201,8 +206,8 @@ def verification_groups(members: DataFrame) -> DataFrame:
 
     ``members`` has ``family, node, shingles, bands``. A group is a family (band -1) or the nodes of a
     family that share a band. One larger than a task is cut into ``blocks``, and a node then moves once
-    per block. Of the two ways, each family takes the one that moves fewer shingles. Both verify all
-    candidates; only which further pairs of a family are looked at differs.
+    per block. Of the two ways, each family takes the one that moves fewer shingles. Both give the same
+    links: similar pairs that share a band, whatever the size of their family.
     """
     blocks = F.greatest(F.ceil(F.sum("shingles") / TASK_SHINGLES), F.ceil(F.count("*") / TASK_NODES)).cast("int")
     families = saved(members.groupBy("family").agg(blocks.alias("blocks"), F.sum("shingles").alias("size")), "family-sizes")
@@ -214,7 +219,7 @@ def verification_groups(members: DataFrame) -> DataFrame:
     moved = buckets.groupBy("family").agg(F.sum(F.col("size") * F.col("blocks")).alias("moved"))
     by_band = saved(families.join(moved, "family").where("moved < size * blocks").select("family"), "families-by-band")
     whole = members.join(families.join(by_band, "family", "left_anti").drop("size"), "family").withColumns(
-        {"group": F.xxhash64("family"), "band": F.lit(-1), "bands": F.lit(None).cast("array<long>")})
+        {"group": F.xxhash64("family"), "band": F.lit(-1)})
     parts = banded.join(buckets.join(by_band, "family").drop("size", "n"), ["family", "band", "value"]).withColumn(
         "group", F.xxhash64("family", "band", "value"))
     return whole.unionByName(parts.drop("value"))

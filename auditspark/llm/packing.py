@@ -2,8 +2,9 @@
 
 Documents become pieces of at most one sequence length. Pieces are dealt into cells of bounded size
 and each cell is packed by best fit, longest piece first. Nearly full sequences are emitted; the
-others enter the next round as single items, together with those of neighbouring cells, until one
-cell is left. Every round works on whole sequences' leftovers only, so its input shrinks quickly.
+others enter the next round as single items, in as few cells as hold them, together with those of
+other cells. Rounds go on until one cell is left or merging saves no more sequences. Every round works
+on the leftovers of the last, so its input shrinks quickly.
 """
 
 from __future__ import annotations
@@ -24,15 +25,16 @@ from auditspark.llm.tables import saved, text_of
 
 #: Id that ends every document.
 END = 0
-#: Pieces per cell of the first round, and cells that meet in one cell of the next.
-CELL_ROWS, FAN_IN = 20_000, 8
-#: Sequences with at most this share of free room are emitted at once; of the rest, each cell hands
-#: on at most this many, the emptiest, and emits the others as they are.
-NEARLY_FULL, HANDED_ON = 0.02, 2_000
+#: Pieces per cell.
+CELL_ROWS = 20_000
+#: Sequences with at most this share of free room are emitted at once; the others are handed on.
+NEARLY_FULL = 0.02
+#: Rounds end when merging saves less than this share of the sequences handed on.
+LEAST_SAVED = 0.001
 #: Words whose ids a task remembers.
 REMEMBERED = 600_000
 
-PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, bin long, offset long, done boolean"
+PLACED = "doc_id string, piece int, start long, length long, ids_crc32 long, bin long, offset long, done boolean"
 
 
 class _ByteLetters(dict):
@@ -56,7 +58,6 @@ class WordIds(dict):
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.letters = _ByteLetters()
         self[""] = b""
@@ -105,8 +106,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 204
                     out.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text")).mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    pieces = docs.select(F.col("doc_id").cast("string"), text_of("text").alias("text")).mapInPandas(
+        cut, "doc_id string, piece int, start long, length long, ids_crc32 long")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,10 +145,7 @@ def _pack_round(level: int, last: bool, capacity: int):
         item, _ = pd.factorize(rows["bin"])
         lengths = np.bincount(item, rows["length"]).astype(np.int64)
         bins, offsets, room = best_fit(lengths, capacity)
-        on = np.zeros(len(room), bool)
-        if not last:
-            loose = np.flatnonzero(room > NEARLY_FULL * capacity)
-            on[loose[np.argsort(-room[loose], kind="stable")][:HANDED_ON]] = True
+        on = (room > NEARLY_FULL * capacity) & (not last)
         rows["offset"] = rows["offset"] + offsets[item]
         rows["bin"] = (level << 56) + (int(key[0]) << 28) + bins[item]
         rows["done"] = ~on[bins[item]]
@@ -165,29 +164,34 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
     numbered = pieces.withColumn("bin", F.monotonically_increasing_id())
     full = numbered.where(F.col("length") == max_tokens).select(
         *pieces.columns, (-1 - F.col("bin")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    items = numbered.where(F.col("length") < max_tokens).withColumn("offset", F.lit(0).cast("long"))
-    cells = max(1, -(-items.count() // CELL_ROWS))
-    items = items.withColumn("cell", F.pmod(F.xxhash64("doc_id", "piece", "bin"), F.lit(cells)).cast("int"))
-    parts, level = [full], 1
-    while True:
-        last = cells == 1
-        packed = saved(items.groupBy("cell").applyInPandas(_pack_round(level, last, max_tokens), PLACED), "packing-round")
-        parts.append(packed.where("done").drop("done").withColumnRenamed("bin", "sequence_id"))
-        if last:
+    items = numbered.where(F.col("length") < max_tokens).withColumn("offset", F.lit(0).cast("long")).withColumn(
+        "doc_id", F.col("doc_id").cast("string"))  # pandas would round ids beside a null
+    rows = sequences = items.count()
+    parts, level = [], 1
+    while rows:
+        cells = -(-rows // CELL_ROWS)
+        dealt = items.withColumn("cell", F.pmod(F.xxhash64(F.lit(level), "bin"), F.lit(cells)).cast("int"))
+        packed = saved(dealt.groupBy("cell").applyInPandas(_pack_round(level, cells == 1, max_tokens), PLACED), "packing-round")
+        left = packed.where("not done").agg(F.count("*"), F.count_distinct("bin")).first()
+        made = packed.where("done").select("bin").distinct().count() + left[1]
+        if sequences - made < LEAST_SAVED * sequences:
+            parts.append(packed)
             break
-        cells, level = -(-cells // FAN_IN), level + 1
-        came_from = F.shiftright(F.col("bin").bitwiseAND((1 << 56) - 1), 28)
-        items = packed.where("not done").drop("done").withColumn("cell", F.floor(came_from / FAN_IN).cast("int"))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
+        parts.append(packed.where("done"))
+        items, rows, sequences, level = packed.where("not done").drop("done"), left[0], left[1], level + 1
+    result = full
+    for part in parts:
+        result = result.unionByName(part.drop("done").withColumnRenamed("bin", "sequence_id").withColumn(
+            "doc_id", F.col("doc_id").cast(pieces.schema["doc_id"].dataType)))
     return result
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, max_tokens: int = 2048) -> DataFrame:
     """Pack ``docs`` (``doc_id, text``) into few sequences of at most ``max_tokens`` tokens.
 
-    Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``. A null or
+    empty text is one piece, the end token alone. Repeated rows and rows without an id are packed like
+    others, as often as they come; other columns are ignored. An empty table gives an empty result.
     ``tokenizer_path`` defaults to ``word_bpe_49k.json`` in the folder named by ``TOKENIZER_DIR``.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditspark.llm.spans import find_spans, listed
+from auditspark.llm.spans import find_spans, listed, uncovered
 from auditspark.llm.tables import WORD, saved, text_of
 
 # A match may start where a run of its characters starts or where the last match ended, so runs that
@@ -23,6 +23,8 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: A word with four digits or more, one of them possibly a name for somebody.
 OTHER = r"(?:(?<![^\x20\x09-\x0D])|\G)(?=(?:[^\x20\x09-\x0D0-9]*+[0-9]){4})[^\x20\x09-\x0D]++"
+#: The last word of a text, looked for from its end.
+LAST_WORD = r"(?s)^.*(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+$"
 KINDS = ("email", "ip", "card", "phone")
 MENTIONS = "array<struct<start:int,end:int,instance:string,pattern:string>>"
 
@@ -44,7 +46,7 @@ def _mentions(spans: Column) -> Column:
     """Spans with what they name and the word before them, both in lower case."""
     return F.transform(spans, lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"), F.lower(x["text"]).alias("instance"),
-        F.lower(F.regexp_extract(F.right(x["before"], F.lit(80)), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)).alias("pattern"))).cast(MENTIONS)
+        F.lower(F.regexp_extract(x["before"], LAST_WORD, 1)).alias("pattern"))).cast(MENTIONS)
 
 
 def format_spans(docs: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def scan_personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """
     found = saved(format_spans(docs).withColumn("row", F.monotonically_increasing_id()), "personal-data-spans")
     covered = F.concat(*KINDS)
-    others = F.filter("other", lambda t: ~F.exists(covered, lambda c: (c["start"] < t["end"]) & (t["start"] < c["end"])))
+    others = uncovered(F.col("other"), covered)
     seeds = found.select(F.explode(covered).alias("m"), F.lit(True).alias("seed"))
     unseen = found.select("row", F.explode(others).alias("m"))
     pairs = seeds.union(unseen.select("m", F.lit(False)))

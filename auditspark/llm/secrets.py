@@ -12,10 +12,10 @@ half, at most a tenth of what is reported is not random.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditspark.llm.spans import bind, find_spans, listed
+from auditspark.llm.spans import bind, find_spans, listed, uncovered
 from auditspark.llm.tables import saved, text_of
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -88,17 +88,21 @@ def _tested(span: Column) -> Column:
     return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.concat_ws("-", kind, length).alias("class"), p.alias("p"))
 
 
-def discovery_cuts(tested: DataFrame, false_share: float = 0.1) -> DataFrame:
+def discovery_cuts(tested: DataFrame, false_share: float = 0.1, pooled: float = 20.0) -> DataFrame:
     """The lowest accepted p-value of each class of ``tested`` (``class, p``), as ``class, cut``.
 
     Random strings spread evenly over p-values, so those over one half tell how many there are. What
     a class reports beyond that number at some cut is not random; its share must not exceed
-    ``false_share``. At one half no excess is left, so every class has a cut.
+    ``false_share``. At one half no excess is left, so every class has a cut. A class of few strings
+    cannot tell: its encoding's other lengths add what ``pooled`` strings of theirs would say.
     """
-    counts = tested.groupBy("class").agg(*[F.count_if(F.col("p") >= cut).alias(f"n{i}") for i, cut in enumerate(CUTS)])
-    random = 2.0 * F.col(f"n{len(CUTS) - 1}")
-    cut = F.coalesce(*[F.when(F.col(f"n{i}") * (1 - false_share) <= random * (1 - c), F.lit(c)) for i, c in enumerate(CUTS)], F.lit(0.5))
-    return counts.select("class", cut.alias("cut"))
+    columns = [f"n{i}" for i in range(len(CUTS))]
+    counts = tested.groupBy("class").agg(F.count("*").alias("n"), *[F.count_if(F.col("p") >= cut).alias(c) for cut, c in zip(CUTS, columns)])
+    encoding = Window.partitionBy(F.substring_index("class", "-", 1))  # some forty lengths each
+    shares = {c: F.col(c) + pooled * F.sum(c).over(encoding) / F.sum("n").over(encoding) for c in columns}
+    random = 2.0 * F.col(columns[-1])
+    cut = F.coalesce(*[F.when(F.col(c) * (1 - false_share) <= random * (1 - x), F.lit(x)) for x, c in zip(CUTS, columns)], F.lit(0.5))
+    return counts.withColumns(shares).select("class", cut.alias("cut"))
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
@@ -121,9 +125,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     found = saved(found, "secret-spans")
     cuts = discovery_cuts(found.select(F.explode("tested").alias("t")).select("t.class", "t.p"))
     by_class = cuts.agg(F.map_from_entries(F.collect_list(F.struct("class", "cut")))).scalar()
-    covered = F.concat(*[F.transform(k, lambda x: F.struct(x["start"], x["end"])) for k, _ in BASE])
-    random = F.filter("tested", lambda t: (t["p"] >= F.try_element_at(F.col("cuts"), t["class"])) & ~F.exists(
-        F.col("covered"), lambda c: (c["start"] < t["end"]) & (t["start"] < c["end"])))
+    covered = F.concat(*[F.transform(k, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))) for k, _ in BASE])
+    random = uncovered(F.filter("tested", lambda t: t["p"] >= F.try_element_at(F.col("cuts"), t["class"])), F.col("covered"))
     return found.withColumns({"cuts": by_class, "covered": covered}).select(
         "doc_id", *[k for k, _ in BASE], F.transform(random, lambda t: F.struct(
             t["start"].alias("start"), t["end"].alias("end"))).alias("random"))

@@ -148,6 +148,21 @@ def test_near_duplicates_keep_one_however_files_are_split(spark):
     assert sorted(kept) == list(range(0, 80, 4))
 
 
+def test_links_do_not_depend_on_the_size_of_a_family(spark, monkeypatch):
+    """With few bands some similar pairs share none. They are no links, in a small family and in a large one."""
+    chance, texts = random.Random(3), []
+    for _ in range(12):
+        words = [str(chance.randrange(10**6)) for _ in range(100)]
+        for _ in range(12):
+            words[chance.randrange(100)] = "new"
+            texts.append(" ".join(words))
+    docs, found = documents(spark, list(enumerate(texts))), []
+    for nodes in (2000, 3):
+        monkeypatch.setattr(near_duplicates, "TASK_NODES", nodes)
+        found.append(sorted((r.doc_id, r.n_links, r.class_id) for r in near_duplicates.near_duplicates(docs, recall=0.5).collect()))
+    assert found[0] == found[1]
+
+
 def test_band_plan_reaches_its_recall():
     bands, rows = near_duplicates.band_plan(0.8, 0.999, 256)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= 256
@@ -160,6 +175,16 @@ def test_word_hashes_do_not_depend_on_blocks(monkeypatch):
     assert len(set(whole)) == 3000 and (near_duplicates.word_hashes(text) == whole).all()
 
 
+def test_half_full_sequences_meet_across_cells(spark, monkeypatch):
+    """Pieces that fill more than half a sequence are handed on until their complements are found."""
+    monkeypatch.setattr(packing, "CELL_ROWS", 300)
+    rows = [(i, 0, 0, 1100 + i % 7 if i % 2 else 940 - i % 5, 0) for i in range(6000)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    got = packing.pack_pieces(pieces)
+    assert got.count() == 6000 and got.select("sequence_id").distinct().count() <= 1.04 * 3000
+    assert got.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").isEmpty()
+
+
 def test_packed_tokens_are_the_tokenizers(spark, monkeypatch):
     monkeypatch.setattr(packing, "CELL_ROWS", 40)  # several cells and rounds
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -168,7 +193,6 @@ def test_packed_tokens_are_the_tokenizers(spark, monkeypatch):
     texts = [None, "", " \n"] + [" \n"[i % 2].join(chance.choices(pool, k=chance.randint(1, 900))) for i in range(150)]
     got = packing.pack_documents(documents(spark, list(enumerate(texts)))).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     expected = {}
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
