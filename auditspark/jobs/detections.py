@@ -12,6 +12,7 @@ from ..functions.constants import (
     ACCESS_CONFIG, ADMIN, COMPLIANCE_ACCESS, FAILED_AUTH_ACTIVITY, FAILED_AUTH_AUDIT, KEY_CREATED, LOGIN_BURST, POSTURE,
     SOC_TOPICS,
 )
+from ..operators.normalize import audit_rows
 from ..operators.standard import chat_standard
 from ..plans import alerts
 from ..plans import detections as d
@@ -33,7 +34,8 @@ def _last(days: int):
 
 
 def latest_events(spark: SparkSession, root: str) -> DataFrame:
-    return d.latest_events(Feeds(spark, root).events(activity=False), "openai", n=10)
+    records = Feeds(spark, root).table("audit_records").select("id", "effective_at", "type", "fetched_at")
+    return d.newest_events(audit_rows(records, with_raw=False), "openai", n=10)
 
 
 def api_heartbeat(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,8 @@ from ..functions.constants import (
     FAILED_AUTH_AUDIT, KEY_CREATED, POSTURE, SECRET_PREFIXES, SOC_TOPICS,
 )
 from ..functions.times import epoch_seconds, floor_bin, nanos_to_ts, ts_lit, utc_day
+from ..operators.dedup import first_copy
+from ..operators.normalize import has_id
 from ..operators.positions import neighbours, running_total
 from .library import failed_auth, trailing, typed
 
@@ -36,6 +38,26 @@ def latest_events(events: DataFrame, vendor: str, n: int = 10) -> DataFrame:
     ).limit(n)
 
 
+def newest_events(rows: DataFrame, vendor: str, n: int = 10) -> DataFrame:
+    """``latest_events`` of rows that hold copies, of which the earliest fetch counts.
+
+    An event cannot be newer than all its copies, so the newest rows name the candidates, and only
+    their copies are compared. If some of these turn out to be older, more rows are looked at.
+    """
+    own = rows.filter((F.col("vendor") == vendor) & has_id()).select("vendor", "id", "event_time", "ingest_time", "event_type")
+    place, wanted = F.struct(F.unix_micros("event_time").alias("at"), "id"), 4 * n
+    while True:
+        top = own.filter(F.col("event_time").isNotNull()).select(place.alias("p")).orderBy(F.col("p").desc()).limit(wanted).collect()
+        events = first_copy(own.filter(F.col("id").isin(list({row.p.id for row in top}))), ["vendor", "id"], ["ingest_time"])
+        if len(top) < wanted:
+            return latest_events(events, vendor, n)
+        last = top[-1].p
+        certain = events.filter(place >= F.struct(F.lit(last.at).alias("at"), F.lit(last.id).alias("id")))
+        if certain.count() >= n:
+            return latest_events(certain, vendor, n)
+        wanted *= 4
+
+
 def api_heartbeat(events: DataFrame, bin_seconds: int = 300, api_key_id: str | None = None) -> DataFrame:
     """Compliance API requests per epoch-aligned bin, optionally for one key."""
     cond = (F.col("vendor") == ACTIVITY) & (F.col("event_type") == COMPLIANCE_ACCESS) & F.col("event_time").isNotNull()
