@@ -4,8 +4,8 @@ delivery gaps and falling login rates.
 These detect absence as well as presence, which an idle stream cannot do, so
 they run as batch jobs over time spines derived from the parameters. No plan
 crosses every feed with every period: stale periods are generated only inside
-the gaps between a feed's runs, and delivery gaps are found over per-hour
-minima and maxima rather than raw events.
+the gaps between a feed's runs, and delivery gaps are found by comparing
+each distinct event time with the next one of its feed.
 """
 
 from __future__ import annotations
