@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from .times import col_of
 
@@ -108,3 +108,27 @@ def json_key(name: Column) -> Column:
 def json_string(value: Column) -> Column:
     """A string column as a JSON string literal (``null`` when null)."""
     return F.when(value.isNull(), F.lit("null")).otherwise(json_key(value))
+
+
+_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+
+
+def _fields(text: str | None) -> list[dict]:
+    found, todo = set(), [("", json.loads(text, parse_int=float, strict=False))] if text else []
+    while todo:
+        path, value = todo.pop()
+        if isinstance(value, dict):
+            below = [(f"{path}/{key.replace('~', '~0').replace('/', '~1')}", item) for key, item in value.items()]
+        elif isinstance(value, list):
+            below = [(f"{path}/*", item) for item in value]
+        else:
+            continue
+        found.update((name, _JSON_TYPES[type(item)]) for name, item in below)
+        todo += below
+    return [{"path": name.encode("utf-8", "replace").decode(), "json_type": kind} for name, kind in found]
+
+
+@F.pandas_udf(ArrayType(StructType().add("path", StringType()).add("json_type", StringType())))
+def json_fields(documents: pd.Series) -> pd.Series:
+    """The distinct fields at any depth of a JSON document, as JSON Pointers with ``*`` for array elements."""
+    return documents.map(_fields)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.times import utc_day
 from ..session import run_folder
 from ..sinks import lake, landing, packing, retention
+from ..sinks.dashboard import HourlyDashboard
 from ..sinks.tables import read_partitioned, write_partitioned
 from ..sources import chats as chat_src
 from ..sources import logs as log_src
@@ -77,6 +78,18 @@ def materialize_standard_events(spark: SparkSession, root: str) -> DataFrame:
     return read_partitioned(spark, path).select(*MATERIALIZED)
 
 
+def refresh_hourly_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Land activity and audit events by ingest date, then refresh the dashboard once per date."""
+    out = run_folder(spark, "hourly_dashboard")
+    events = Feeds(spark, root).events().select("vendor", "event_time", "event_type", "user_email", "source_ip",
+                                                utc_day("ingest_time").alias("ingest_date"))
+    write_partitioned(events, f"{out}/events", ["ingest_date"])
+    landed, dashboard = read_partitioned(spark, f"{out}/events"), HourlyDashboard(f"{out}/dashboard")
+    for row in landed.select("ingest_date").distinct().orderBy("ingest_date").collect():
+        dashboard.refresh(landed.where(F.col("ingest_date") == F.lit(row.ingest_date)), row.ingest_date)
+    return dashboard.read(spark).drop("event_date")
+
+
 def apply_retention(spark: SparkSession, root: str) -> DataFrame:
     """Retention at 2026-06-10 over activity, audit and chat events; expired
     ingest-date partitions are written beside the result."""
