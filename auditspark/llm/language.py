@@ -22,8 +22,15 @@ from pyspark.sql import functions as F
 
 from auditspark.llm.tables import saved, text_digest, text_of
 
-#: Country suffixes of addresses and the language they speak for.
-SUFFIXES = {"at": "de", "de": "de", "es": "es", "fr": "fr", "mx": "es", "uk": "en", "us": "en"}
+#: Languages by the country suffixes of addresses that speak for them. Countries without one main language are left out.
+SUFFIXES = {
+    "bg": ["bg"], "cs": ["cz"], "da": ["dk"], "de": ["at", "de"], "el": ["gr"], "en": ["au", "ie", "nz", "uk", "us"],
+    "es": ["ar", "cl", "es", "mx", "pe", "uy", "ve"], "fa": ["ir"], "fi": ["fi"], "fr": ["fr"], "he": ["il"], "hu": ["hu"],
+    "id": ["id"], "it": ["it"], "ja": ["jp"], "ko": ["kr"], "nl": ["nl"], "pl": ["pl"], "pt": ["br", "pt"], "ro": ["ro"],
+    "ru": ["ru"], "sk": ["sk"], "sv": ["se"], "th": ["th"], "tr": ["tr"], "uk": ["ua"], "vi": ["vn"], "zh": ["cn", "tw"],
+}
+#: A language is learned if at least this share of the declared documents names it, so there are at most 500.
+LEAST_SHARE = 0.002
 #: Trigrams fall into this many buckets.
 BUCKETS = 1 << 16
 #: Neighbouring trigrams overlap, so their evidence counts for less than that of independent ones.
@@ -46,6 +53,22 @@ def trigrams(text: str) -> Iterator[np.ndarray]:
         yield ((joined * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64)
 
 
+def language_code(declared: str) -> Column:
+    """The language of a declaration such as ``en``, ``EN`` or ``en-US``; null without one."""
+    return F.nullif(F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]{2,3})(?![A-Za-z])", 1)), F.lit(""))
+
+
+def declared_languages(docs: DataFrame, languages: Sequence[str] | None = None) -> list[str]:
+    """The languages, out of ``languages`` if given, that enough of the documents declare, in alphabetical order."""
+    counts = docs.where("lang is not null").groupBy("lang").agg(F.count("*").alias("n"))
+    if languages is None:
+        total = counts.agg(F.sum("n")).scalar()
+        counts = counts.where(F.col("n") >= LEAST_SHARE * total)
+    else:
+        counts = counts.where(F.col("lang").isin(list(languages)))
+    return sorted(row.lang for row in counts.collect())
+
+
 def train(docs: DataFrame, languages: Sequence[str], per_language: int = 500) -> np.ndarray:
     """Log probabilities of the trigram buckets, one column per language and one for no language.
 
@@ -134,27 +157,34 @@ def _smoothed(columns: int, strength: float) -> Column:
     return F.array(*[(F.col(f"s{i}") + strength * F.element_at("parent", i + 1)) / (total + strength) for i in range(columns)])
 
 
-def identify(docs: DataFrame, languages: Sequence[str] = ("de", "en", "es", "fr"), host: Column | None = None,
+def identify(docs: DataFrame, languages: Sequence[str] | None = None, host: Column | None = None,
              address: Column | None = None, per_language: int = 500, declared_trust: float = 0.9,
              suffix_trust: float = 0.7, strength: float = 20.0) -> DataFrame:
     """Identify the language of each row of ``docs`` (``doc_id, text, lang``).
 
-    ``lang`` is the declared language; ``host`` defaults to the column ``source`` and ``address``, a
+    The languages are learned from the declared ones in ``lang``: all that at least one in 500 declared
+    documents names, or those of ``languages``. ``host`` defaults to the column ``source`` and ``address``, a
     URL, to none. Returns one row per input row: ``doc_id, language, probability, declared, kept,
     text_sha256``. ``language`` is null, and the document rejected, if its text has no letters (null,
     empty, digits only) or fits no language better than evenly spread letters. Missing declarations,
-    addresses and hosts are no evidence. An empty table gives an empty result.
+    addresses and hosts are no evidence. Where no document declares a language, all are rejected. An empty
+    table gives an empty result.
     """
+    docs = docs.withColumns({"_declared": F.col("lang"), "lang": language_code("lang")})
+    languages = declared_languages(docs, languages)
     n = len(languages)
+    if not n:
+        return docs.select("doc_id", F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"),
+                           F.col("_declared").alias("declared"), F.lit(False).alias("kept"), text_digest("text").alias("text_sha256"))
     host = F.col("source") if host is None else host
     address = F.lit(None).cast("string") if address is None else address
     model = train(docs, languages, per_language)
     rows = docs.select(
-        "doc_id", F.col("lang").alias("declared"), host.cast("string").alias("host"),
+        "doc_id", F.col("_declared").alias("declared"), F.col("lang").alias("code"), host.cast("string").alias("host"),
         F.regexp_extract(F.coalesce(address, F.lit("")), r"^\w+://[^/?#]*\.([a-z]+)(?=[:/?#]|$)", 1).alias("suffix"),
         text_digest("text").alias("text_sha256"), text_of("text").alias("text"))
-    spoken = F.create_map(*[F.lit(x) for pair in SUFFIXES.items() for x in pair])
-    evidence = zip(_declared(F.col("declared"), languages, declared_trust),
+    spoken = F.create_map(*[F.lit(x) for lang, suffixes in SUFFIXES.items() for suffix in suffixes for x in (suffix, lang)])
+    evidence = zip(_declared(F.col("code"), languages, declared_trust),
                    _declared(F.try_element_at(spoken, F.col("suffix")), languages, suffix_trust))
     scored = saved(
         text_scores(rows, model)
@@ -184,9 +214,9 @@ def identify(docs: DataFrame, languages: Sequence[str] = ("de", "en", "es", "fr"
     )
 
 
-def keep_known_languages(docs: DataFrame, languages: Sequence[str] = ("de", "en", "es", "fr")) -> DataFrame:
-    """The rows of ``docs`` whose language is one of ``languages``; what has none goes."""
-    decided = identify(docs, languages).select(
-        F.struct("doc_id", "text_sha256").alias("_row"), "kept").where("not kept").select("_row").distinct()
+def keep_known_languages(docs: DataFrame, languages: Sequence[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` with a language, or with one of ``languages`` if given; all others go."""
+    wanted = F.col("kept") if languages is None else F.col("kept") & F.col("language").isin(list(languages))
+    decided = identify(docs).where(~wanted).select(F.struct("doc_id", "text_sha256").alias("_row")).distinct()
     own = F.struct(F.col("doc_id").alias("doc_id"), text_digest("text").alias("text_sha256"))
     return docs.join(saved(decided, "without-language"), own.eqNullSafe(F.col("_row")), "left_anti")
