@@ -11,6 +11,7 @@ from auditspark.functions.constants import FAILED_AUTH
 from auditspark.jobs.common import Feeds
 from auditspark.jobs.investigation import trace_compromise as trace_job
 from auditspark.plans.catalog import catalog_payload_fields
+from auditspark.plans import compromise
 from auditspark.plans.compromise import trace_compromise
 from auditspark.plans.conversations import export_conversations, register_leaked_secrets, written_messages
 from auditspark.plans.detections import takeover_candidates
@@ -136,3 +137,17 @@ def test_reach_over_whole_tables(spark, sf001):
 def test_reach_without_a_start(spark):
     events = spark.createDataFrame([("openai", "e", "login", at(1), "a", "b", None, None)], STANDARD)
     assert trace_compromise(events, spark.createDataFrame([], "entity string, reached_at timestamp")).where(F.lit(True)).count() == 0
+
+
+def test_rounds_leave_the_events_where_they_are(spark, capsys):
+    events = spark.createDataFrame([("openai", f"e{i}", "login", at(1 + i), "a", f"b{i}", None, None) for i in range(9)], STANDARD)
+    fresh = spark.createDataFrame([("email:a", at(5), None)], "entity string, reached_at timestamp, before timestamp")
+    actions = compromise._dealt(compromise._actions(events))
+    opened = compromise._opened(actions, fresh.hint("merge"))
+    assert sorted(row.by for row in opened.collect()) == ["e4", "e5", "e6", "e7", "e8"]
+    capsys.readouterr()
+    compromise._opened(actions, fresh.hint("merge")).explain()
+    plan = capsys.readouterr().out.splitlines()
+    actions.unpersist()
+    moved = [line for line in plan if "Exchange" in line and "ENSURE_REQUIREMENTS" in line]
+    assert any("SortMergeJoin" in line for line in plan) and len(moved) == 1, "\n".join(plan)
