@@ -66,7 +66,8 @@ class HealthLog:
     def _keep_open(self, periods: DataFrame, number: int) -> None:
         mark = periods.sparkSession.range(1).select(F.lit(None).cast("string").alias("alarm"))
         rows = periods.unionByName(mark, allowMissingColumns=True).withColumn("batch", F.lit(number).cast("long"))
-        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/open{number % 2}")
+        # A rebalance moves the few rows left; a coalesce would make one task compute every part, and hold memory for each.
+        rows.hint("rebalance").write.mode("overwrite").parquet(f"{self.root}/open{number % 2}")
 
     def take(self, batch: DataFrame, number: int) -> None:
         """Add one micro-batch: append the alarms of periods that are final and keep the others open."""

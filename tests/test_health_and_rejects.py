@@ -3,7 +3,11 @@
 import datetime as dt
 import json
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from auditspark.jobs import health, sinks
+from auditspark.streaming.health import HealthLog
 
 from . import pyref
 
@@ -73,3 +77,15 @@ def test_login_rate_drop(spark, sf001):
             want.add((h, series[i], round(base, 9)))
     got = {(r.hour, r.logins, round(r.baseline, 9)) for r in health.login_rate_drop(spark, sf001).collect()}
     assert got == want and want
+
+
+def test_open_periods_are_computed_in_their_own_tasks(spark, tmp_path):
+    task = F.udf(lambda: str(TaskContext.get().taskAttemptId())).asNondeterministic()
+    start = F.lit("2026-03-01").cast("timestamp")
+    periods = spark.range(0, 8, 1, 4).select(
+        F.lit("error").alias("alarm"), task().alias("deployment"), F.lit("v").alias("vendor"), start.alias("period_start"),
+        F.lit(1).cast("long").alias("value"), start.alias("newest"))
+    log = HealthLog(str(tmp_path))
+    log._keep_open(periods, 0)
+    kept = log._open(spark, 0).where("alarm is not null").collect()
+    assert len(kept) == 8 and len({row.deployment for row in kept}) == 4
